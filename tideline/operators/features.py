@@ -108,7 +108,8 @@ def jitter_target(df: DataFrame, width: float = 1e-4, seed: int = 42, col: str =
 def time_index(df: DataFrame, by: str = "station_id") -> DataFrame:
     """Zero-based position of each row within its series by (ts, seq), as ``time_idx``;
     also ``series_len``."""
-    d = series.with_neighbors(df, [by], ["ts", "seq"], series.time_bucket("ts"), position=True)
+    base = df.drop(*[c for c in ("time_idx", "series_len") if c in df.columns])
+    d = series.with_neighbors(base, [by], ["ts", "seq"], series.time_bucket("ts"), position=True)
     return d.withColumnRenamed("_pos", "time_idx").withColumnRenamed("_n", "series_len")
 
 
