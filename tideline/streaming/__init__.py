@@ -1,0 +1 @@
+"""Structured Streaming jobs: incremental ingestion, hourly windows and flood alerts."""
