@@ -22,7 +22,7 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Test metrics per model ranked by MAE; also written as a JSON report."""
     board = ev.model_leaderboard(_forecasts(spark, root))
-    target = workspace(spark).path("reports", "leaderboard")
+    target = workspace(spark).fresh("reports", "leaderboard")
     board.write.json(target)
     return spark.read.schema(board.schema).json(target)
 
@@ -59,7 +59,7 @@ def prediction_bands(spark: SparkSession, root: str) -> DataFrame:
 
 def write_metric_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the metrics as nested JSON and read them back as rows."""
-    target = workspace(spark).path("reports", "metric_report")
+    target = workspace(spark).fresh("reports", "metric_report")
     ev.write_metric_report(ev.regression_metrics(_forecasts(spark, root)), target)
     return ev.read_metric_report(spark, target)
 

@@ -20,7 +20,7 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _gbt_dir(spark, root):
-    return workspace(spark).path("models", "gbt_" + str(abs(hash(root)) % 10**8))
+    return workspace(spark).fresh("models", "gbt_" + str(abs(hash(root)) % 10**8))
 
 
 def fitted_gbt(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
@@ -61,7 +61,7 @@ def feature_importance(spark: SparkSession, root: str) -> DataFrame:
 def tune_gbt_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Grid search by station-fold cross-validated MAE; the refitted best model is saved."""
     table, best = md.tune_gbt(model_rows(spark, root))
-    best.write().save(workspace(spark).path("models", "gbt_tuned"))
+    best.write().save(workspace(spark).fresh("models", "gbt_tuned"))
     return spark.createDataFrame(table, "n_trees INT, max_depth INT, learning_rate DOUBLE, subsample DOUBLE, "
                                         "cv_mae DOUBLE, best BOOLEAN")
 

@@ -68,7 +68,7 @@ def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     raw = read_raw_readings(spark, root)
     typed = cleaning.typed_readings(raw)
     report = typed.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("ts").isNull()).alias("dropped_null_ts"))
-    report.write.json(ws.path("reports", "readings_dropped"))
+    report.write.json(ws.fresh("reports", "readings_dropped"))
     return table.select(*cleaning.READING_COLUMNS)
 
 
@@ -76,8 +76,8 @@ def refine_readings(spark: SparkSession, root: str) -> DataFrame:
     """Whole refinement job: writes the refined table, the funnel and stations per river."""
     ws = workspace(spark)
     table = refined(spark, root)
-    refine.filter_funnel(readings(spark, root)).write.json(ws.path("reports", "filter_funnel"))
-    refine.stations_per_river(table).write.parquet(ws.path("reports", "stations_per_river"))
+    refine.filter_funnel(readings(spark, root)).write.json(ws.fresh("reports", "filter_funnel"))
+    refine.stations_per_river(table).write.parquet(ws.fresh("reports", "stations_per_river"))
     return table.select("seq", "ts", "river", "station", "water_level_now", "rainfall", "remarks", "flow_trend")
 
 
@@ -85,7 +85,7 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
     """Whole feature job: writes the features table and the entity mapping beside it."""
     ws = workspace(spark)
     feats = features(spark, root)
-    ft.entity_mapping(feats).write.parquet(ws.path("tables", "entity_mapping"))
+    ft.entity_mapping(feats).write.parquet(ws.fresh("tables", "entity_mapping"))
     return feats.select(*FEATURE_COLUMNS)
 
 
@@ -207,7 +207,7 @@ def sort_readings(spark: SparkSession, root: str) -> DataFrame:
                            F.coalesce(F.sum("_sz").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
     numbered = with_local.join(F.broadcast(offsets), "_part").select(
         (F.col("_off") + F.col("_mono") - F.col("_start") + 1).cast("long").alias("pos"), "seq", "river", "station", "ts")
-    target = ws.path("exports", "sorted_readings")
+    target = ws.fresh("exports", "sorted_readings")
     numbered.orderBy("pos").write.parquet(target)
     return spark.read.parquet(target)
 
@@ -319,7 +319,7 @@ def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark)
     updates = readings(spark, root).select("station", "ts", "seq", "water_level_now", "rainfall")
     merged = panel.upsert_readings(None, updates)
-    target = ws.path("tables", "readings_snapshot", "v1")
+    target = ws.fresh("tables", "readings_snapshot", "v1")
     merged.write.parquet(target)
     return spark.read.parquet(target)
 
@@ -330,6 +330,6 @@ def validate_readings(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark)
     checked = ws.stage(panel.validate_readings(readings(spark, root), read_table(spark, root, "gauge_stations")),
                        "validated")
-    checked.filter("valid").drop("reasons", "valid").write.parquet(ws.path("tables", "valid_readings"))
-    checked.filter("NOT valid").write.parquet(ws.path("tables", "quarantine"))
+    checked.filter("valid").drop("reasons", "valid").write.parquet(ws.fresh("tables", "valid_readings"))
+    checked.filter("NOT valid").write.parquet(ws.fresh("tables", "quarantine"))
     return checked.select("seq", "valid", "reasons")

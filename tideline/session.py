@@ -66,6 +66,10 @@ class Workspace:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
+    def fresh(self, *parts: str) -> str:
+        """A new, unused folder path under this run's workspace."""
+        return self.path(*parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:8]}")
+
     def materialize(self, key: tuple, build, name: str | None = None) -> DataFrame:
         """Write ``build()`` once per key as Parquet and return the table read back.
 
@@ -77,7 +81,6 @@ class Workspace:
             self._tables[key] = self.spark.read.parquet(target)
         return self._tables[key]
 
-
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh folder of this run and return it read back."""
         target = self.path("stages", name, uuid.uuid4().hex[:8])
