@@ -7,23 +7,25 @@ from pyspark.sql import SparkSession
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[4]").appName("tideline-tests")
+    builder = (SparkSession.builder.master("local[4]").appName("tideline-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.ui.enabled", "false")
-               .getOrCreate())
+               .config("spark.ui.showConsoleProgress", "false"))
+    if not os.environ.get("SPARK_CHECKPOINT_DIR"):
+        # Tests run on one machine, so a private temporary folder stands in for the
+        # shared checkpoint folder a cluster would name.
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tideline-test-ckpt-"))
+    else:
+        builder = builder.config("spark.checkpoint.dir", os.environ["SPARK_CHECKPOINT_DIR"])
+    session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
-        local = tempfile.mkdtemp(prefix="tideline-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", local)
-        session.sparkContext.setCheckpointDir(local)
     yield session
 
 
 @pytest.fixture(scope="session")
 def data_dir():
-    root = os.environ["TEST_DATA_DIR"]
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")

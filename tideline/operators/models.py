@@ -7,14 +7,14 @@ target position), so no station's history is ever collected into one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor, LinearRegression
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +46,35 @@ def model_rows(features_df: DataFrame, min_rows: int = 50, frac: float = 0.8) ->
     return complete_rows(d, list(MODEL_FEATURES) + [TARGET])
 
 
-def train_gbt(rows: DataFrame, **params) -> PipelineModel:
-    return gbt_pipeline(**params).fit(rows.filter(F.col("split") == "train"))
+# Training targets outside these bounds are sentinels or misreadings (-9999, 999.9),
+# not levels; squared error would let a few of them pull whole leaves.
+PLAUSIBLE_LEVEL = (-100.0, 100.0)
+
+
+def training_rows(rows: DataFrame, target_bounds=PLAUSIBLE_LEVEL) -> DataFrame:
+    """Training rows whose target is a plausible level.
+
+    Test rows are never filtered: every one of them is scored and counted in the
+    error, so sentinel readings still cost the model what they cost any baseline.
+    """
+    d = rows.filter(F.col("split") == "train")
+    if target_bounds is not None:
+        d = d.filter(F.col(TARGET).between(*target_bounds))
+    return d
+
+
+def sized(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
+    """Repartition to one partition per ``rows_per_partition`` rows.
+
+    MLlib's tree learners run several small jobs per tree level; many near-empty
+    partitions only add task overhead, while at scale the count grows with the data.
+    """
+    n = df.count()
+    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+
+
+def train_gbt(rows: DataFrame, target_bounds=PLAUSIBLE_LEVEL, **params) -> PipelineModel:
+    return gbt_pipeline(**params).fit(sized(training_rows(rows, target_bounds)))
 
 
 def station_mean_baseline(rows: DataFrame) -> DataFrame:
@@ -65,28 +92,56 @@ def feature_importance(spark, model: PipelineModel, features: Sequence[str] = tu
                                  "rank INT, feature STRING, importance DOUBLE")
 
 
+def station_folds(rows: DataFrame, folds: int = 3, seed: int = 42, by: str = "station_id") -> DataFrame:
+    """Adds ``fold`` from a hash of the station, so a station lies in exactly one fold."""
+    return rows.withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), F.col(by)), F.lit(folds)).cast("int"))
+
+
 def tune_gbt(rows: DataFrame, n_trees=(100, 200), depths=(3, 5), rates=(0.05, 0.1), subsamples=(0.8, 1.0),
-             folds: int = 3, parallelism: int = 4, seed: int = 42):
+             folds: int = 3, parallelism: int = 8, seed: int = 42, target_bounds=PLAUSIBLE_LEVEL):
     """Exhaustive grid by cross-validated MAE with station-wise folds, then a refit.
 
-    Returns (grid table, best model).  Folds come from a hash of ``station_id`` so
-    every station sits in exactly one fold.
+    Boosting adds trees one after another, so the first 100 trees of a 200-tree fit
+    are the 100-tree model with the same settings.  Each (depth, rate, sampling)
+    setting is therefore fitted once per fold with the most trees, and
+    ``evaluateEachIteration(..., "absolute")`` gives the held-out MAE after every
+    tree count in the grid.  Fits run concurrently on a thread pool, as
+    ``CrossValidator(parallelism=...)`` does.  Held-out folds keep every row.
+
+    Returns (grid table in listed order, refitted best model).
     """
-    pipe = gbt_pipeline(seed=seed)
-    gbt = pipe.getStages()[-1]
-    grid = (ParamGridBuilder().addGrid(gbt.maxIter, list(n_trees)).addGrid(gbt.maxDepth, list(depths))
-            .addGrid(gbt.stepSize, list(rates)).addGrid(gbt.subsamplingRate, list(subsamples)).build())
-    train = rows.filter(F.col("split") == "train").withColumn(
-        "fold", F.pmod(F.xxhash64(F.lit(seed), F.col("station_id")), F.lit(folds)).cast("int"))
-    evaluator = RegressionEvaluator(labelCol=TARGET, predictionCol="prediction", metricName="mae")
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                        parallelism=parallelism, seed=seed)
-    fitted = cv.fit(train)
-    scores = list(fitted.avgMetrics)
-    best_i = min(range(len(scores)), key=lambda i: (scores[i], i))
-    table = [(int(p[gbt.maxIter]), int(p[gbt.maxDepth]), float(p[gbt.stepSize]), float(p[gbt.subsamplingRate]),
-              float(scores[i]), i == best_i) for i, p in enumerate(grid)]
-    return table, fitted.bestModel
+    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="skip")
+    data = assembler.transform(station_folds(rows.filter(F.col("split") == "train"), folds, seed))
+    data = sized(data.select("features", TARGET, "fold")).cache()
+    lo, hi = target_bounds if target_bounds is not None else (None, None)
+    longest = max(n_trees)
+    settings = [(d, r, s) for d in depths for r in rates for s in subsamples]
+    tasks = [(k, st) for k in range(folds) for st in settings]
+
+    def run(task):
+        k, (depth, rate, sub) = task
+        train = data.filter(F.col("fold") != k)
+        if lo is not None:
+            train = train.filter(F.col(TARGET).between(lo, hi))
+        gbt = GBTRegressor(featuresCol="features", labelCol=TARGET, lossType="squared", maxIter=longest,
+                           maxDepth=depth, stepSize=rate, subsamplingRate=sub, maxBins=64, seed=seed)
+        errors = gbt.fit(train).evaluateEachIteration(data.filter(F.col("fold") == k), "absolute")
+        return task, {n: errors[n - 1] for n in n_trees}
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(run, tasks))
+    data.unpersist()
+    per_fold: dict[tuple, list[float]] = {}
+    for (k, st), errs in results:
+        for n, e in errs.items():
+            per_fold.setdefault((n,) + st, []).append(e)
+    grid = [(n, d, r, s) for n in n_trees for d in depths for r in rates for s in subsamples]
+    scores = [sum(per_fold[p]) / len(per_fold[p]) for p in grid]
+    best_i = min(range(len(grid)), key=lambda i: (scores[i], i))
+    n, d, r, s = grid[best_i]
+    best = train_gbt(rows, target_bounds, max_iter=n, max_depth=d, step_size=r, subsample=s, seed=seed)
+    table = [(int(n), int(d), float(r), float(s), float(scores[i]), i == best_i) for i, (n, d, r, s) in enumerate(grid)]
+    return table, best
 
 
 # ---------------------------------------------------------------- scaling and sequences

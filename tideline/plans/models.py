@@ -19,30 +19,35 @@ def model_rows(spark: SparkSession, root: str) -> DataFrame:
     return ws.materialize(("model_rows", root), lambda: md.model_rows(rd.features(spark, root)), "model_rows")
 
 
-def _gbt_dir(spark, root):
-    return workspace(spark).fresh("models", "gbt_" + str(abs(hash(root)) % 10**8))
-
-
 def fitted_gbt(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
-    """Train (once per run) and save the boosted-tree model with its code table."""
+    """Train (once per run) and save the boosted-tree model with its code table.
+
+    Returns the model reloaded from where it was saved, and that folder.
+    """
     ws = workspace(spark)
-    key = ("gbt_model", root)
-    path = _gbt_dir(spark, root)
-    if key not in ws._tables:
-        model = md.train_gbt(model_rows(spark, root))
-        model.write().save(path + "/model")
+
+    def build():
+        path = ws.fresh("models", "gbt")
+        md.train_gbt(model_rows(spark, root)).write().save(path + "/model")
         rd.entity_mapping(spark, root).write.parquet(path + "/codes")
-        ws._tables[key] = spark.range(1)
+        return path
+
+    path = ws.remember(("gbt_model", root), build)
     return PipelineModel.load(path + "/model"), path
 
 
 def train_gbt_forecast(spark: SparkSession, root: str) -> DataFrame:
     """One boosted-tree regressor over all stations; test predictions written beside the model."""
     model, path = fitted_gbt(spark, root)
-    test = model_rows(spark, root).filter(F.col("split") == "test")
-    pred = model.transform(test).select("seq", "station_id", F.col(TARGET).alias("actual"), "prediction")
-    pred.write.parquet(path + "/test_predictions")
-    return spark.read.parquet(path + "/test_predictions")
+    ws = workspace(spark)
+
+    def build():
+        test = model_rows(spark, root).filter(F.col("split") == "test")
+        pred = model.transform(test).select("seq", "station_id", F.col(TARGET).alias("actual"), "prediction")
+        pred.write.parquet(path + "/test_predictions")
+        return path + "/test_predictions"
+
+    return spark.read.parquet(ws.remember(("gbt_test_predictions", root), build))
 
 
 def score_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -100,15 +105,17 @@ def _complete_samples(samples: DataFrame) -> DataFrame:
 
 
 def fitted_sequence_model(spark: SparkSession, root: str):
+    """Train (once per run) and save the sequence regressor with its scaler."""
     ws = workspace(spark)
-    path = ws.path("models", "sequence_" + str(abs(hash(root)) % 10**8))
-    key = ("sequence_model", root)
-    if key not in ws._tables:
+
+    def build():
+        path = ws.fresh("models", "sequence")
         train = _complete_samples(sequences(spark, root).filter(F.col("split") == "train"))
-        model = md.sequence_regressor().fit(train)
-        model.write().save(path + "/model")
+        md.sequence_regressor().fit(md.sized(train)).write().save(path + "/model")
         scaler(spark, root).write.parquet(path + "/scaler")
-        ws._tables[key] = spark.range(1)
+        return path
+
+    path = ws.remember(("sequence_model", root), build)
     return LinearRegressionModel.load(path + "/model"), spark.read.parquet(path + "/scaler").first()
 
 

@@ -50,7 +50,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     local = tempfile.mkdtemp(prefix="tideline-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 
@@ -62,6 +61,7 @@ class Workspace:
         self.spark = spark
         self.root = f"{checkpoint_dir(spark)}/tideline-run-{uuid.uuid4().hex[:12]}"
         self._tables: dict[tuple, DataFrame] = {}
+        self._values: dict[tuple, object] = {}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -81,6 +81,12 @@ class Workspace:
             self._tables[key] = self.spark.read.parquet(target)
         return self._tables[key]
 
+    def remember(self, key: tuple, build):
+        """Compute ``build()`` once per key for this run and return the kept value."""
+        if key not in self._values:
+            self._values[key] = build()
+        return self._values[key]
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a fresh folder of this run and return it read back."""
         target = self.path("stages", name, uuid.uuid4().hex[:8])
