@@ -75,18 +75,32 @@ DATE_PATTERNS = ["d-MMM-yyyy", "yyyy-MM-dd", "dd/MM/yyyy"]
 # Accepted time layouts after cleaning: 12-hour with AM/PM, or 24-hour.
 TIME_PATTERNS = ["h:mm a", "HH:mm"]
 
+# For each layout, a pattern matching every text the layout could parse (and more).
+# A failed parse is far dearer than a regex test, so a layout is only tried on
+# texts of its shape; texts of another shape would fail it anyway.
+_LAYOUT_SHAPES = {
+    "d-MMM-yyyy": r"^[0-9]+-[A-Za-z]+-[0-9]+$",
+    "yyyy-MM-dd": r"^[0-9]+-[0-9]+-[0-9]+$",
+    "dd/MM/yyyy": r"^[0-9]+/[0-9]+/[0-9]+$",
+    "h:mm a": r"^[0-9]+:[0-9]+\s*[A-Za-z]+$",
+    "HH:mm": r"^[0-9]+:[0-9]+$",
+}
+
+
+def _try_layouts(text: Column, layouts) -> Column:
+    return F.coalesce(*[F.when(text.rlike(_LAYOUT_SHAPES[p]), F.try_to_timestamp(text, F.lit(p))) for p in layouts])
+
 
 def parse_date_text(c) -> Column:
     """Bulletin date text to DATE, NULL when blank or unreadable."""
-    d = F.trim(col_of(c))
-    return F.coalesce(*[F.try_to_timestamp(d, F.lit(p)) for p in DATE_PATTERNS]).cast("date")
+    return _try_layouts(F.trim(col_of(c)), DATE_PATTERNS).cast("date")
 
 
 def time_of_day_seconds(c) -> Column:
     """Time text (cleaned first) to seconds after midnight: 'h:mm AM' / 'h:mm PM' in any
     case, or 24-hour 'HH:mm'.  Blank gives 0; anything else NULL."""
     t = clean_time_text(c)
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(p)) for p in TIME_PATTERNS])
+    parsed = _try_layouts(t, TIME_PATTERNS)
     secs = F.hour(parsed) * 3600 + F.minute(parsed) * 60
     return F.when(is_blank(c), F.lit(0)).otherwise(secs)
 
