@@ -157,14 +157,20 @@ def fit_minmax(rows: DataFrame, cols: Sequence[str] = tuple(SCALED)) -> DataFram
 
 
 def apply_minmax(rows: DataFrame, scaler: DataFrame, cols: Sequence[str] = tuple(SCALED), suffix: str = "_scaled") -> DataFrame:
-    """(x - min) / (max - min), or x - min for a constant column; no clipping."""
-    j = rows.withColumn("_one", F.lit(1)).join(F.broadcast(scaler.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    out = j
+    """(x - min) / (max - min), or x - min for a constant column; no clipping.
+
+    ``scaler`` is the one-row table of :func:`fit_minmax`; its values become literals.
+    """
+    fitted = scaler.first()
+    out = {}
     for c in cols:
-        lo, hi = F.col(f"{c}__min"), F.col(f"{c}__max")
-        rng = F.when(hi == lo, F.lit(1.0)).otherwise(hi - lo)
-        out = out.withColumn(f"{c}{suffix}", (F.col(c) - lo) / rng)
-    return out.drop(*[f"{c}__min" for c in cols], *[f"{c}__max" for c in cols])
+        lo, hi = fitted[f"{c}__min"], fitted[f"{c}__max"]
+        if lo is None or hi is None:
+            out[f"{c}{suffix}"] = F.lit(None).cast("double")
+            continue
+        rng = 1.0 if hi == lo else hi - lo
+        out[f"{c}{suffix}"] = (F.col(c) - F.lit(lo)) / F.lit(rng)
+    return rows.withColumns(out)
 
 
 def invert_minmax(scaled: F.Column, scaler_row, col: str = TARGET) -> F.Column:

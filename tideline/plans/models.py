@@ -7,7 +7,7 @@ from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators import features as ft, models as md
+from tideline.operators import features as ft, forecasting as fc, models as md
 from tideline.plans import readings as rd
 from tideline.session import workspace
 from tideline.sources.tables import MODEL_FEATURES, TARGET
@@ -133,3 +133,69 @@ def score_sequences(spark: SparkSession, root: str) -> DataFrame:
     model, sc = fitted_sequence_model(spark, root)
     out = model.transform(_complete_samples(sequences(spark, root)))
     return out.select("seq", md.invert_minmax(F.col("prediction"), sc).alias("prediction"))
+
+
+# ---------------------------------------------------------------- panel and multi-horizon forecasters
+
+def _panel_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows of series with at least 13 rows, split at 80 % of each series' index."""
+    return ft.index_cutoff_split(ft.keep_long_series(rd.features(spark, root), 13))
+
+
+def scale_by_series(spark: SparkSession, root: str) -> DataFrame:
+    """Each reading's target divided by its station's training standard deviation."""
+    scaled = fc.scale_by_series(_panel_rows(spark, root))
+    return scaled.select("seq", "station_id", "split", "series_scale",
+                         F.col(f"{TARGET}_scaled").alias("water_level_scaled"))
+
+
+def panel_samples(spark: SparkSession, root: str) -> DataFrame:
+    """Role-split samples of six to twelve history rows with the series scale, written once per run."""
+    ws = workspace(spark)
+
+    def build():
+        rows = ft.keep_long_series(rd.features(spark, root), 13)
+        samples = fc.encoder_decoder_samples(rows)
+        return fc.scale_by_series(samples, target="target")
+
+    return ws.materialize(("panel_samples", root), build, "panel_samples")
+
+
+def encoder_decoder_samples(spark: SparkSession, root: str) -> DataFrame:
+    return panel_samples(spark, root).select("station_id", "river_id", "seq", "ts", "split", "hist_len",
+                                             "encoder", "decoder", "target")
+
+
+def fitted_panel_model(spark: SparkSession, root: str) -> tuple[PipelineModel, str]:
+    """Train (once per run) and save the panel regressor beside its series scales."""
+    ws = workspace(spark)
+
+    def build():
+        path = ws.fresh("models", "panel")
+        fc.train_panel(fc.panel_inputs(panel_samples(spark, root))).write().save(path + "/model")
+        panel_samples(spark, root).select("station_id", "series_scale").distinct().write.parquet(path + "/scales")
+        return path
+
+    path = ws.remember(("panel_model", root), build)
+    return PipelineModel.load(path + "/model"), path
+
+
+def train_panel_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Panel model over static, known-ahead and history inputs; test forecasts in original units."""
+    model, _ = fitted_panel_model(spark, root)
+    test = fc.panel_inputs(panel_samples(spark, root)).filter(F.col("split") == "test")
+    return fc.panel_predictions(model, test).select("seq", "station_id", F.col("target").alias("actual"), "prediction")
+
+
+def variable_importance(spark: SparkSession, root: str) -> DataFrame:
+    """Share of the panel model's test error owed to each input variable."""
+    model, _ = fitted_panel_model(spark, root)
+    return fc.variable_importance(model, fc.panel_inputs(panel_samples(spark, root)))
+
+
+def multi_horizon_forecast(spark: SparkSession, root: str, horizons=(1, 6, 24)) -> DataFrame:
+    """Forecasts 1, 6 and 24 hours ahead from the hourly panel, one regressor per horizon,
+    for test origins whose target hour holds a real reading; persistence beside them."""
+    rows = workspace(spark).stage(fc.horizon_rows(rd.hourly_panel(spark, root), horizons), "horizon_rows")
+    fitted = fc.train_horizon_models(rows, horizons)
+    return fc.horizon_forecasts(fitted, rows)
