@@ -333,3 +333,53 @@ def validate_readings(spark: SparkSession, root: str) -> DataFrame:
     checked.filter("valid").drop("reasons", "valid").write.parquet(ws.fresh("tables", "valid_readings"))
     checked.filter("NOT valid").write.parquet(ws.fresh("tables", "quarantine"))
     return checked.select("seq", "valid", "reasons")
+
+
+# ---------------------------------------------------------------- DuckDB statements of the cleaning steps
+# Each states one step's result over the raw table view ``bulletin_rows`` on its
+# own terms (no shared code with the Spark job); tests compare the two.
+
+def _measure_sql(c: str) -> str:
+    stripped = f"regexp_replace(trim({c}), '[^0-9.\\-]', '', 'g')"
+    return (f"CASE WHEN lower(trim({c})) IN ('', 'na', 'n.a', 'n.a.', '-', 'nan') THEN NULL "
+            f"ELSE TRY_CAST({stripped} AS DOUBLE) END")
+
+
+def _numeric_sql(c: str) -> str:
+    return f"coalesce(regexp_full_match(trim({c}), '-?([0-9]+\\.?[0-9]*|\\.[0-9]+)'), false)"
+
+
+def _blank_sql(c: str) -> str:
+    return f"({c} IS NULL OR regexp_full_match({c}, '[\\s\\pZ\\x{{85}}]*'))"
+
+
+COERCE_NUMERIC_SQL = "SELECT seq, " + ", ".join(
+    f"{_measure_sql(c)} AS {c}" for c in MEASURE_FIELDS) + " FROM bulletin_rows"
+
+_SHIFTED = (f"({_numeric_sql('remarks')} OR ({_blank_sql('alert_level')} AND {_numeric_sql('minor_flood')} "
+            f"AND {_numeric_sql('major_flood')} AND {_numeric_sql('water_level_prev')}))")
+
+REPAIR_SHIFTED_COLUMNS_SQL = f"""
+SELECT seq,
+       CASE WHEN s THEN minor_flood ELSE alert_level END AS alert_level,
+       CASE WHEN s THEN major_flood ELSE minor_flood END AS minor_flood,
+       CASE WHEN s THEN water_level_prev ELSE major_flood END AS major_flood,
+       CASE WHEN s THEN water_level_now ELSE water_level_prev END AS water_level_prev,
+       CASE WHEN s THEN remarks ELSE water_level_now END AS water_level_now,
+       CASE WHEN s THEN flow_trend ELSE remarks END AS remarks,
+       CASE WHEN s THEN NULL ELSE flow_trend END AS flow_trend,
+       s AS shifted
+FROM (SELECT *, {_SHIFTED} AS s FROM bulletin_rows)
+"""
+
+ZERO_FILL_RAINFALL_SQL = f"""
+SELECT seq, CASE WHEN r IS NULL OR isinf(r) OR isnan(r) THEN 0.0 ELSE r END AS rainfall
+FROM (SELECT seq, {_measure_sql('rainfall')} AS r FROM bulletin_rows)
+"""
+
+FILL_BASIN_SQL = f"""
+SELECT seq,
+       last_value(CASE WHEN NOT {_blank_sql('river_basin')} THEN river_basin END IGNORE NULLS)
+         OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS river
+FROM bulletin_rows
+"""
