@@ -12,9 +12,9 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -203,18 +203,15 @@ def make_sequences(rows: DataFrame, size: int = 12, cols: Sequence[str] = tuple(
     return ft.chrono_split(samples, frac, by).select(by, "seq", "ts", "x", "y", "split")
 
 
-def sequence_regressor(size: int = 12, n_features: int = len(MODEL_FEATURES)) -> LinearRegression:
-    return LinearRegression(featuresCol="xv", labelCol="y", regParam=1e-4, elasticNetParam=0.0)
+def sequence_regressor(max_iter: int = 30, max_depth: int = 5, seed: int = 42) -> GBTRegressor:
+    """Boosted trees over the flattened history.  Trees split around sentinel inputs
+    (a -9999 level in the history) instead of weighting them, as a linear model would."""
+    return GBTRegressor(featuresCol="xv", labelCol="y", lossType="squared", maxIter=max_iter, maxDepth=max_depth,
+                        maxBins=64, seed=seed)
 
 
 def flatten_samples(samples: DataFrame) -> DataFrame:
-    return samples.withColumn("xv", array_to_vector(F.flatten("x")))
-
-
-def panel_pipeline(history: int, n_hist_features: int) -> Pipeline:
-    enc = OneHotEncoder(inputCols=["station_id"], outputCols=["station_oh"], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=["station_oh", "river_id", "hour", "month", "minor_flood", "major_flood",
-                                           "rainfall", "hist_v", "hist_len", "series_scale"],
-                                outputCol="features", handleInvalid="keep")
-    lr = LinearRegression(featuresCol="features", labelCol="y_scaled", regParam=1e-3)
-    return Pipeline(stages=[enc, assembler, lr])
+    """``xv``: the history as one vector, oldest step first; a missing input is 0, so
+    every sample is scored."""
+    flat = F.transform(F.flatten("x"), lambda v: F.coalesce(F.nanvl(v, F.lit(None).cast("double")), F.lit(0.0)))
+    return samples.withColumn("xv", array_to_vector(flat))

@@ -151,3 +151,23 @@ def with_fills(
             out = out.withColumn(f"{n}_next", F.coalesce(F.col(f"_lb_{n}"), F.col(f"_cb_{n}")))
     drop = [c for c in out.columns if c.startswith(("_lf_", "_lb_", "_cf_", "_cb_", "_v_")) or c == _BK]
     return out.drop(*drop)
+
+
+def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Adds ``name``: the 1-based position of each row in the total order ``order``
+    (which must order rows uniquely), without sending all rows to one task.
+
+    The rows are range-partitioned by the sort, each row gets its partition and an
+    increasing id within it, and the sorted rows are checkpointed so every later use
+    sees the same partitions.  A table with one row per partition (its size and
+    first id) gives running offsets; it is as small as the partition count, so it
+    is broadcast.
+    """
+    ordered = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
+                                         F.monotonically_increasing_id().alias("_mono")).checkpoint()
+    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_sz"), F.min("_mono").alias("_start"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", "_start", F.coalesce(F.sum("_sz").over(before), F.lit(0)).alias("_off"))
+    ranked = ordered.join(F.broadcast(offsets), "_part")
+    return ranked.withColumn(name, (F.col("_off") + F.col("_mono") - F.col("_start") + 1).cast("long")).drop(
+        "_part", "_mono", "_start", "_off")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -100,8 +100,8 @@ def make_sequences(spark: SparkSession, root: str) -> DataFrame:
     return sequences(spark, root).select("station_id", "seq", "x", "y", "split")
 
 
-def _complete_samples(samples: DataFrame) -> DataFrame:
-    return md.flatten_samples(samples.filter(~F.exists(F.flatten("x"), lambda v: v.isNull() | F.isnan(v)) & F.col("y").isNotNull()))
+def _samples(samples: DataFrame) -> DataFrame:
+    return md.flatten_samples(samples)
 
 
 def fitted_sequence_model(spark: SparkSession, root: str):
@@ -110,28 +110,30 @@ def fitted_sequence_model(spark: SparkSession, root: str):
 
     def build():
         path = ws.fresh("models", "sequence")
-        train = _complete_samples(sequences(spark, root).filter(F.col("split") == "train"))
+        sc = scaler(spark, root).first()
+        actual = md.invert_minmax(F.col("y"), sc)
+        train = _samples(sequences(spark, root).filter((F.col("split") == "train") & actual.between(*md.PLAUSIBLE_LEVEL)))
         md.sequence_regressor().fit(md.sized(train)).write().save(path + "/model")
         scaler(spark, root).write.parquet(path + "/scaler")
         return path
 
     path = ws.remember(("sequence_model", root), build)
-    return LinearRegressionModel.load(path + "/model"), spark.read.parquet(path + "/scaler").first()
+    return GBTRegressionModel.load(path + "/model"), spark.read.parquet(path + "/scaler").first()
 
 
 def train_sequence_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next level from a scaled twelve-step history; test predictions in original units."""
     model, sc = fitted_sequence_model(spark, root)
-    test = _complete_samples(sequences(spark, root).filter(F.col("split") == "test"))
+    test = _samples(sequences(spark, root).filter(F.col("split") == "test"))
     out = model.transform(test)
     return out.select("seq", "station_id", md.invert_minmax(F.col("y"), sc).alias("actual"),
                       md.invert_minmax(F.col("prediction"), sc).alias("prediction"))
 
 
 def score_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Reload the saved sequence model and scaler and score every complete sample."""
+    """Reload the saved sequence model and scaler and score every sample."""
     model, sc = fitted_sequence_model(spark, root)
-    out = model.transform(_complete_samples(sequences(spark, root)))
+    out = model.transform(_samples(sequences(spark, root)))
     return out.select("seq", md.invert_minmax(F.col("prediction"), sc).alias("prediction"))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions import text as tx
-from tideline.operators import cleaning, features as ft, refine, reports
+from tideline.operators import cleaning, features as ft, refine, reports, series
 from tideline.session import workspace
 from tideline.sources.tables import MEASURE_FIELDS, THRESHOLD_FIELDS, read_raw_readings, read_table
 
@@ -192,21 +192,15 @@ def sort_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings in river, station, ts, seq order (NULLs last), numbered by ``pos`` and
     written as one ordered export.
 
-    ``pos`` comes from a range-partitioned global sort plus per-partition offsets,
-    so no single task sorts the whole table.
+    ``pos`` comes from a range-partitioned global sort plus per-partition offsets
+    (:func:`tideline.operators.series.with_global_rank`), so no single task sorts
+    the whole table.
     """
     ws = workspace(spark)
     d = readings(spark, root).select("seq", "river", "station", "ts")
     keys = [F.col("river").asc_nulls_last(), F.col("station").asc_nulls_last(),
             F.col("ts").asc_nulls_last(), F.col("seq").asc_nulls_last()]
-    ordered = d.orderBy(*keys).withColumn("_part", F.spark_partition_id())
-    with_local = ordered.withColumn("_mono", F.monotonically_increasing_id())
-    sizes = with_local.groupBy("_part").agg(F.count(F.lit(1)).alias("_sz"), F.min("_mono").alias("_start"))
-    from pyspark.sql import Window
-    offsets = sizes.select("_part", "_start",
-                           F.coalesce(F.sum("_sz").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    numbered = with_local.join(F.broadcast(offsets), "_part").select(
-        (F.col("_off") + F.col("_mono") - F.col("_start") + 1).cast("long").alias("pos"), "seq", "river", "station", "ts")
+    numbered = series.with_global_rank(d, keys, "pos").select("pos", "seq", "river", "station", "ts")
     target = ws.fresh("exports", "sorted_readings")
     numbered.orderBy("pos").write.parquet(target)
     return spark.read.parquet(target)
