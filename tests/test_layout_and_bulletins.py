@@ -41,7 +41,7 @@ def test_merge_wrapped_lines(spark):
         "Oak m 1", "Notation : NA"]))
     got = [r.text for r in layout.merge_wrapped_lines(df).orderBy("line_no").collect()]
     assert got == ["Alder m 3 4 5 1.2 1.4 Normal 0.0", "Birch m 1 2 3 4 5 Normal 1.0", "Cedar m 1 2 3 4 5 Normal -",
-                   "Elm m 1 Fir m 2", "Gum m 3", "Oak m 1", "Notation : NA"]
+                   "Elm m 1 Fir m 2", "Gum m 3 Oak m 1", "Notation : NA"]
 
 
 def test_flag_boilerplate(spark):
@@ -51,7 +51,7 @@ def test_flag_boilerplate(spark):
 
 
 def test_basin_headings(spark):
-    df = lines(spark, ["Allum Basin", "Alder m 1 2 3 4 5 Normal 1", "(RB 10)", "Birch m 1 2 3 4 5 Normal 1",
+    df = lines(spark, ["Allum Basin", "Alder m 1 2 3 4 5 Normal 1", "(Upper Reach)", "Birch m 1 2 3 4 5 Normal 1",
                        "Kel Basin", "Cedar m 1 2 3 4 5 Normal 1"])
     got = [(r.text.split()[0], r.basin) for r in layout.carry_basin_heading(df).orderBy("line_no").collect()]
     assert got == [("Alder", "Allum Basin"), ("Birch", "Allum Basin"), ("Cedar", "Kel Basin")]

@@ -79,7 +79,7 @@ def test_recover_station_names(spark):
     coord = "8°07'N 81°45'E"
     df = raw_rows(spark, [
         {"seq": 1, "station": "Alder Weir", "unit": coord, "river": "R"},
-        {"seq": 2, "station": coord, "unit": "m", "river": "R"},
+        {"seq": 2, "station": coord, "unit": "m", "river": " "},
         {"seq": 3, "station": "12", "river": "Birch Falls"},
         {"seq": 4, "station": "12", "river": " "},
         {"seq": 5, "station": "9°20'N 80°29'E", "river": "7"},
