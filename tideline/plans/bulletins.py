@@ -134,3 +134,18 @@ def extract_ocr_bulletins(spark: SparkSession, root: str) -> DataFrame:
 
 def prefer_text_records(spark: SparkSession, root: str) -> DataFrame:
     return bt.prefer_text_records(_text_records(spark, root), extract_ocr_bulletins(spark, root))
+
+
+_TABLE_FIELDS = ["river_basin", "river", "station", "unit", "alert_level", "minor_flood", "major_flood",
+                 "water_level_prev", "water_level_now", "remarks", "flow_trend", "rainfall"]
+
+EXTRACT_TABLE_BULLETINS_SQL = """
+WITH t AS (
+  SELECT source, page, table_no, row_no,
+         list_transform(cells, lambda c: regexp_replace(c, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) AS c
+  FROM table_cells)
+SELECT source, page, table_no, row_no, """ + ", ".join(
+    f"nullif(c[{i + 1}], '') AS {name}" for i, name in enumerate(_TABLE_FIELDS)) + """
+FROM t
+WHERE len(c) >= 10 AND (list_contains(c, 'm') OR list_contains(c, 'ft')) AND lower(c[5]) IS DISTINCT FROM 'alert'
+"""

@@ -108,3 +108,13 @@ WITH d AS (SELECT DISTINCT station_id, ts, actual FROM model_forecasts WHERE spl
 l AS (SELECT actual, lag(actual) OVER (PARTITION BY station_id ORDER BY ts, actual) AS prev FROM d)
 SELECT count(*)::BIGINT AS n, avg(abs(actual - prev)) AS mae FROM l WHERE prev IS NOT NULL
 """
+
+ALIGN_PREDICTIONS_SQL = """
+WITH d AS (SELECT * FROM model_forecasts WHERE station_id = 0 AND split = 'test')
+SELECT ts, any_value(actual) AS actual,
+       max(prediction) FILTER (WHERE model = 'gbt') AS gbt,
+       max(prediction) FILTER (WHERE model = 'lstm') AS lstm,
+       max(prediction) FILTER (WHERE model = 'tft') AS tft
+FROM d GROUP BY ts
+HAVING count(DISTINCT model) = (SELECT count(DISTINCT model) FROM d)
+"""

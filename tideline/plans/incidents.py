@@ -64,3 +64,22 @@ SELECT i.incident_id,
                  AND p.last_location_lat IS NOT NULL AND p.last_location_lng IS NOT NULL, false) AS filled
 FROM flood_incidents i LEFT JOIN reporter_profiles p ON p.id = i.reporter_id
 """
+
+# Brute force over every (user, active hazard) pair: a test statement only, small inputs.
+NEAREST_HAZARDS_SQL = """
+WITH u AS (
+  SELECT id AS user_id, last_location_lat AS lat, last_location_lng AS lng FROM reporter_profiles
+  WHERE last_location_lat IS NOT NULL AND last_location_lng IS NOT NULL),
+h AS (
+  SELECT incident_id, latitude AS lat, longitude AS lng FROM flood_incidents
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0.0 AND longitude = 0.0)
+    AND lower(trim(status)) IN ('open', 'verified')),
+d AS (
+  SELECT u.user_id, h.incident_id,
+         2 * 6371.0 * asin(sqrt(pow(sin(radians(h.lat - u.lat) / 2), 2)
+           + cos(radians(u.lat)) * cos(radians(h.lat)) * pow(sin(radians(h.lng - u.lng) / 2), 2))) AS distance_km
+  FROM u JOIN h ON true)
+SELECT user_id, rank::INTEGER AS rank, incident_id, distance_km
+FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY distance_km, incident_id) AS rank FROM d)
+WHERE rank <= 3
+"""

@@ -377,3 +377,30 @@ SELECT seq,
          OVER (PARTITION BY source ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS river
 FROM bulletin_rows
 """
+
+_DEG = "'°'"
+
+RECOVER_STATION_NAMES_SQL = f"""
+WITH r AS (
+  SELECT seq, station, unit, river,
+         coalesce(contains(unit, {_DEG}), false) AS uh, coalesce(contains(station, {_DEG}), false) AS sh,
+         coalesce(contains(river, {_DEG}), false) AS rh
+  FROM bulletin_rows),
+p AS (
+  SELECT seq,
+    CASE WHEN uh AND NOT sh AND NOT {_numeric_sql('station')} AND NOT {_blank_sql('station')} THEN trim(unit)
+         WHEN sh AND NOT rh AND NOT {_numeric_sql('river')} AND NOT {_blank_sql('river')} THEN trim(station) END AS coord,
+    CASE WHEN uh AND NOT sh AND NOT {_numeric_sql('station')} AND NOT {_blank_sql('station')} THEN trim(station)
+         WHEN sh AND NOT rh AND NOT {_numeric_sql('river')} AND NOT {_blank_sql('river')} THEN trim(river) END AS name
+  FROM r),
+learned AS (SELECT coord, arg_max(name, seq) AS name FROM p WHERE coord IS NOT NULL GROUP BY coord),
+s2 AS (
+  SELECT seq,
+    CASE WHEN {_numeric_sql('station')} AND NOT {_numeric_sql('river')}
+         THEN CASE WHEN {_blank_sql('river')} THEN NULL ELSE river END
+         ELSE station END AS st
+  FROM r)
+SELECT s2.seq, CASE WHEN coalesce(contains(s2.st, {_DEG}), false) AND learned.name IS NOT NULL
+                    THEN learned.name ELSE s2.st END AS station
+FROM s2 LEFT JOIN learned ON trim(s2.st) = learned.coord
+"""
