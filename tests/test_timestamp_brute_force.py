@@ -60,3 +60,30 @@ def test_timestamps_equal_plain_parse(spark, data_dir):
         if expected != r.ts:
             bad.append((r.date, r.time, r.ts, expected))
     assert rows and not bad
+
+
+def test_date_fill_equals_plain_fill_per_file(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    from tideline.operators import cleaning
+
+    raw = read_raw_readings(spark, odd)
+    got = {r.seq: r.date for r in cleaning.fill_dates(raw).select("seq", "date").collect()}
+    by_source = {}
+    for r in raw.select("seq", "source", "date").collect():
+        by_source.setdefault(r.source, []).append((r.seq, r.date))
+    expected = {}
+    for source, rows in by_source.items():
+        rows.sort()
+        readable = [d if parse_date(d) is not None else None for _, d in rows]
+        m = re.search(r"__(\d{10})\.", source or "")
+        epoch = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=int(m.group(1)))).strftime("%Y-%m-%d") if m else None
+        for i, (seq, d) in enumerate(rows):
+            if readable[i] is not None:
+                expected[seq] = d
+                continue
+            before = next((x for x in reversed(readable[:i]) if x is not None), None)
+            after = next((x for x in readable[i + 1:] if x is not None), None)
+            expected[seq] = before or epoch or after
+    assert got == expected
