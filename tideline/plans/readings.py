@@ -31,22 +31,10 @@ def refined(spark: SparkSession, root: str) -> DataFrame:
     return ws.materialize(("refined", root), lambda: refine.refine_readings(readings(spark, root)), "refined")
 
 
-def _features_and_codes(spark: SparkSession, root: str):
-    ws = workspace(spark)
-    built = {}
-
-    def build():
-        feats, tables = ft.build_features(refined(spark, root))
-        built["tables"] = tables
-        return feats
-
-    feats = ws.materialize(("features", root), build, "features")
-    return feats
-
-
 def features(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows of ``root`` (all reading columns plus derived ones), written once per run."""
-    return _features_and_codes(spark, root)
+    ws = workspace(spark)
+    return ws.materialize(("features", root), lambda: ft.build_features(refined(spark, root))[0], "features")
 
 
 FEATURE_COLUMNS = [
