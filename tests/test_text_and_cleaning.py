@@ -124,3 +124,22 @@ def test_refinement_filters(spark):
     assert kept == [1, 2, 8]
     funnel = [tuple(r) for r in refine.filter_funnel(df).orderBy("stage_no").collect()]
     assert funnel == [(1, "missing_target", 10, 9, 1), (2, "physical_bounds", 9, 7, 2), (3, "unknown_entities", 7, 3, 4)]
+
+
+def test_station_quality_counts_each_problem(spark):
+    from tideline.operators import reports
+    rows = [  # made-up typed readings: station, ts present, shifted, level
+        ("A", True, False, 2.0), ("A", False, False, 2.5), ("A", True, True, 3.0),
+        ("A", True, False, None), ("A", True, False, -9999.0), ("B", True, False, 1.0),
+        (None, False, True, None),
+    ]
+    import datetime as dt
+    df = spark.createDataFrame(
+        [(s, dt.datetime(2024, 1, 1) if has_ts else None, sh, lv) for s, has_ts, sh, lv in rows],
+        "station string, ts timestamp_ntz, shifted boolean, water_level_now double")
+    got = {r.station: r for r in reports.station_quality(df).collect()}
+    a = got["A"]
+    assert (a.n_rows, a.n_no_timestamp, a.n_shifted, a.n_missing_level, a.n_outside_bounds) == (5, 1, 1, 1, 1)
+    assert a.problem_share == 4 / 5
+    assert got["B"].problem_share == 0.0
+    assert got[None].n_rows == 1 and got[None].problem_share == 1.0

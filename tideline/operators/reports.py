@@ -88,3 +88,26 @@ def approx_level_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFr
     q = F.percentile_approx("water_level_now", [0.5, 0.9, 0.99], accuracy)
     return readings.filter(F.col("water_level_now").isNotNull()).groupBy("station").agg(q.alias("_q")).select(
         "station", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
+
+
+def station_quality(typed: DataFrame, bounds=(-100.0, 100.0), by: str = "station") -> DataFrame:
+    """Per station: rows, rows without a readable timestamp, rows the layout shifted,
+    missing levels, levels outside ``bounds`` (sentinels such as -9999) and the share
+    of rows with any of these problems.
+
+    ``typed`` is cleaning up to timestamps (every raw row kept, with ``shifted``).
+    One grouped aggregate, combined map-side, so a station with a third of all rows
+    costs partial counts, not one task.
+    """
+    level = F.col("water_level_now")
+    no_ts = F.col("ts").isNull()
+    missing = level.isNull()
+    outside = ~missing & ~level.between(*bounds)
+    any_bad = no_ts | F.col("shifted") | missing | outside
+    out = typed.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(no_ts).alias("n_no_timestamp"),
+        F.count_if(F.col("shifted")).alias("n_shifted"), F.count_if(missing).alias("n_missing_level"),
+        F.count_if(outside).alias("n_outside_bounds"), F.count_if(any_bad).alias("_bad"))
+    return out.select(by, F.col("n_rows").cast("long"), F.col("n_no_timestamp").cast("long"),
+                      F.col("n_shifted").cast("long"), F.col("n_missing_level").cast("long"),
+                      F.col("n_outside_bounds").cast("long"), (F.col("_bad") / F.col("n_rows")).alias("problem_share"))

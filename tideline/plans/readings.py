@@ -392,3 +392,10 @@ SELECT s2.seq, CASE WHEN coalesce(contains(s2.st, {_DEG}), false) AND learned.na
                     THEN learned.name ELSE s2.st END AS station
 FROM s2 LEFT JOIN learned ON trim(s2.st) = learned.coord
 """
+
+
+def station_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Data quality per (trimmed) station name over every raw row: unreadable
+    timestamps, shifted layout, missing and out-of-bounds levels."""
+    typed = cleaning.typed_readings(read_raw_readings(spark, root)).withColumn("station", tx.strip("station"))
+    return reports.station_quality(typed)
