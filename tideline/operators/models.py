@@ -98,7 +98,7 @@ def station_folds(rows: DataFrame, folds: int = 3, seed: int = 42, by: str = "st
 
 
 def tune_gbt(rows: DataFrame, n_trees=(100, 200), depths=(3, 5), rates=(0.05, 0.1), subsamples=(0.8, 1.0),
-             folds: int = 3, parallelism: int = 8, seed: int = 42, target_bounds=PLAUSIBLE_LEVEL):
+             folds: int = 3, parallelism: int = 16, seed: int = 42, target_bounds=PLAUSIBLE_LEVEL):
     """Exhaustive grid by cross-validated MAE with station-wise folds, then a refit.
 
     Boosting adds trees one after another, so the first 100 trees of a 200-tree fit
