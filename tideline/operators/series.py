@@ -163,6 +163,9 @@ def with_global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank")
     first id) gives running offsets; it is as small as the partition count, so it
     is broadcast.
     """
+    from tideline.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order).select("*", F.spark_partition_id().alias("_part"),
                                          F.monotonically_increasing_id().alias("_mono")).checkpoint()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_sz"), F.min("_mono").alias("_start"))
