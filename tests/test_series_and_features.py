@@ -115,3 +115,10 @@ def test_jitter_is_reproducible_and_small(spark):
     assert a == b
     lv = {r.seq: r.water_level_now for r in df.collect()}
     assert all(0 <= a[k] - lv[k] < 1e-4 for k in a)
+
+
+def test_global_rank_is_the_sorted_position(spark):
+    df = spark.range(997).withColumn("k", F.pmod(F.col("id") * 7919, F.lit(997))).repartition(5)
+    ranked = series.with_global_rank(df, [F.col("k").desc()], "pos")
+    got = sorted((r.k, r.pos) for r in ranked.collect())
+    assert got == [(k, 997 - k) for k in range(997)]
