@@ -122,3 +122,31 @@ def test_global_rank_is_the_sorted_position(spark):
     ranked = series.with_global_rank(df, [F.col("k").desc()], "pos")
     got = sorted((r.k, r.pos) for r in ranked.collect())
     assert got == [(k, 997 - k) for k in range(997)]
+
+
+def test_flood_episodes_equal_plain_runs(spark):
+    from tideline.operators import reports
+    rnd = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    rows = []
+    for seq in range(600):  # made-up readings; ties in ts are broken by seq
+        st = rnd.choice(["A", "A", "A", "B", None])
+        ts = base + dt.timedelta(minutes=30 * rnd.randrange(0, 200))
+        remark = rnd.choice(["normal", "normal", "minor flood", "major flood"])
+        rows.append((seq, st, ts, round(rnd.uniform(0, 9), 2), remark))
+    df = spark.createDataFrame(rows, "seq long, station string, ts timestamp_ntz, water_level_now double, remarks string")
+    got = {r.first_seq: (r.station, r.start_ts, r.end_ts, r.n_readings, r.peak_level, r.reached_major)
+           for r in reports.flood_episodes(df).collect()}
+    expected = {}
+    for st in {r[1] for r in rows}:
+        ordered = sorted((r for r in rows if r[1] == st), key=lambda r: (r[2], r[0]))
+        run = []
+        for r in ordered + [None]:
+            if r is not None and r[4] in ("minor flood", "major flood"):
+                run.append(r)
+                continue
+            if run:
+                expected[run[0][0]] = (st, run[0][2], run[-1][2], len(run), max(x[3] for x in run),
+                                       any(x[4] == "major flood" for x in run))
+                run = []
+    assert got == expected
