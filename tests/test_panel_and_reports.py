@@ -77,3 +77,36 @@ def test_peer_rain_is_the_mean_of_other_stations_in_the_hour(spark):
             assert abs(got[seq][0] - sum(peers) / len(peers)) < 1e-9 and got[seq][1]
         else:
             assert got[seq] == (None, False)
+
+
+def test_daily_summary_equals_plain_grouping(spark):
+    from tideline.operators import reports
+    rows, df = readings(spark)
+    got = {(r.station, r.day): (r.n, r.min_level, r.max_level, round(r.mean_level, 9), r.max_rain)
+           for r in reports.daily_station_summary(df).collect()}
+    groups = {}
+    for seq, st, ts, lv, rain in rows:
+        groups.setdefault((st, ts.date()), []).append((lv, rain))
+    want = {}
+    for key, vals in groups.items():
+        levels = [v for v, _ in vals]
+        rains = [r for _, r in vals if r is not None]
+        want[key] = (len(vals), min(levels), max(levels), round(sum(levels) / len(levels), 9),
+                     max(rains) if rains else None)
+    assert got == want
+
+
+def test_select_reports_bounds_and_limit(spark):
+    import pytest
+    from tideline.operators import catalog as cg
+    cat = spark.createDataFrame(
+        [("u1", "t", dt.date(2024, 1, 5), None, 1), ("u2", "t", None, None, 2), ("u3", "t", dt.date(2024, 2, 1), None, 3),
+         ("u4", "t", dt.date(2024, 1, 1), None, 4), ("u5", "t", dt.date(2024, 3, 1), None, 5)],
+        "url string, title string, report_date date, report_time string, list_pos long")
+    urls = lambda d: [r.url for r in d.orderBy("list_pos").collect()]
+    assert urls(cg.select_reports(cat)) == ["u1", "u2", "u3", "u4", "u5"]
+    assert urls(cg.select_reports(cat, limit=2)) == ["u1", "u2"]
+    assert urls(cg.select_reports(cat, since="2024-01-01", until="2024-02-01")) == ["u1", "u3", "u4"]
+    assert urls(cg.select_reports(cat, since="2024-01-02", limit=2)) == ["u1", "u3"]
+    with pytest.raises(ValueError):
+        cg.select_reports(cat, since="1st of May")
