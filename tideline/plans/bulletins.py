@@ -96,13 +96,13 @@ def extract_rainfall_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_table_bulletins(spark: SparkSession, root: str) -> DataFrame:
-    cells = read_table(spark, root, "table_cells").dropDuplicates(["source", "page", "table_no", "row_no"])
+    cells = read_table(spark, root, "table_cells")
     rec = bt.extract_table_records(cells, report_meta(spark, root))
     return rec.select("source", "page", "table_no", "row_no", *bt.TABLE_FIELDS)
 
 
 def conform_raw_readings(spark: SparkSession, root: str) -> DataFrame:
-    cells = read_table(spark, root, "table_cells").dropDuplicates(["source", "page", "table_no", "row_no"])
+    cells = read_table(spark, root, "table_cells")
     tables = bt.extract_table_records(cells, report_meta(spark, root))
     return bt.conform_raw_readings(read_table(spark, root, "bulletin_rows"), read_table(spark, root, "sheet_rows"), tables)
 
@@ -149,3 +149,17 @@ SELECT source, page, table_no, row_no, """ + ", ".join(
 FROM t
 WHERE len(c) >= 10 AND (list_contains(c, 'm') OR list_contains(c, 'ft')) AND lower(c[5]) IS DISTINCT FROM 'alert'
 """
+
+CONFORM_RAW_READINGS_SQL = """
+WITH tb AS (""" + EXTRACT_TABLE_BULLETINS_SQL + """)
+SELECT 'bulletin' AS origin, seq AS origin_id, date, time, river_basin, river, station, unit, alert_level,
+       minor_flood, major_flood, water_level_prev, water_level_now, remarks, flow_trend, rainfall, source
+FROM bulletin_rows
+UNION ALL
+SELECT 'sheet', row_id, NULL, NULL, NULL, river, station, NULL, NULL, NULL, NULL, NULL, level, NULL, NULL, NULL, source
+FROM sheet_rows
+UNION ALL
+SELECT 'table', NULL, NULL, NULL, river_basin, river, station, unit, alert_level, minor_flood, major_flood,
+       water_level_prev, water_level_now, remarks, flow_trend, rainfall, source
+FROM tb
+"""
