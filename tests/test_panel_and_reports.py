@@ -110,3 +110,20 @@ def test_select_reports_bounds_and_limit(spark):
     assert urls(cg.select_reports(cat, since="2024-01-02", limit=2)) == ["u1", "u3"]
     with pytest.raises(ValueError):
         cg.select_reports(cat, since="1st of May")
+
+
+def test_approx_quantiles_are_levels_near_the_exact_rank(spark):
+    from tideline.operators import reports
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice(["A", "B"]), round(rnd.gauss(3, 1), 3)) for i in range(4000)]
+    rows += [(5000, "A", None)]  # a missing level is ignored
+    df = spark.createDataFrame(rows, "seq long, station string, water_level_now double")
+    got = {r.station: r for r in reports.approx_level_quantiles(df, accuracy=1000).collect()}
+    for st, r in got.items():
+        levels = sorted(x[2] for x in rows if x[1] == st and x[2] is not None)
+        n = len(levels)
+        for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert v in levels
+            lo, hi = levels.index(v), n - 1 - levels[::-1].index(v)
+            target = q * n
+            assert lo - n / 1000 - 1 <= target <= hi + n / 1000 + 1
