@@ -127,3 +127,12 @@ def test_approx_quantiles_are_levels_near_the_exact_rank(spark):
             lo, hi = levels.index(v), n - 1 - levels[::-1].index(v)
             target = q * n
             assert lo - n / 1000 - 1 <= target <= hi + n / 1000 + 1
+
+
+def test_stations_per_river_counts_exact_texts(spark):
+    from tideline.operators import refine
+    rows = [(1, "Kelbar", "Alder"), (2, "Kelbar", "alder"), (3, "Kelbar", "Alder"), (4, "Kelbar", None),
+            (5, "Mira", "Birch"), (6, None, "Cedar")]  # made-up refined rows
+    df = spark.createDataFrame(rows, "seq long, river string, station string")
+    got = {r.river: (r.n_stations, r.n_rows) for r in refine.stations_per_river(df).collect()}
+    assert got == {"Kelbar": (2, 4), "Mira": (1, 1), None: (1, 1)}
