@@ -136,3 +136,13 @@ def test_stations_per_river_counts_exact_texts(spark):
     df = spark.createDataFrame(rows, "seq long, river string, station string")
     got = {r.river: (r.n_stations, r.n_rows) for r in refine.stations_per_river(df).collect()}
     assert got == {"Kelbar": (2, 4), "Mira": (1, 1), None: (1, 1)}
+
+
+def test_threshold_from_station_peak(spark):
+    rows = [(1, "A", 4.0, None, 9.0), (2, "A", 8.0, 5.0, None), (3, "A", None, None, None),
+            (4, "B", None, None, None), (5, None, 2.0, None, None)]  # made-up readings
+    df = spark.createDataFrame(rows, "seq long, station string, water_level_now double, minor_flood double, "
+                                     "major_flood double")
+    got = {r.seq: (r.minor_flood, r.major_flood) for r in panel.impute_threshold_from_max(df).collect()}
+    assert got == {1: (0.85 * 8.0, 9.0), 2: (5.0, 0.85 * 8.0), 3: (0.85 * 8.0, 0.85 * 8.0), 4: (None, None),
+                   5: (0.85 * 2.0, 0.85 * 2.0)}
