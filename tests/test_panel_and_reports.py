@@ -146,3 +146,14 @@ def test_threshold_from_station_peak(spark):
     got = {r.seq: (r.minor_flood, r.major_flood) for r in panel.impute_threshold_from_max(df).collect()}
     assert got == {1: (0.85 * 8.0, 9.0), 2: (5.0, 0.85 * 8.0), 3: (0.85 * 8.0, 0.85 * 8.0), 4: (None, None),
                    5: (0.85 * 2.0, 0.85 * 2.0)}
+
+
+def test_validation_reasons_in_order(spark):
+    stations = spark.createDataFrame(  # made-up dictionary: Alder twice, one row with coordinates
+        [("Alder", 7.1, 80.2), ("Alder", None, None), ("Birch", None, 80.0), ("Cedar", 6.0, 81.0)],
+        "station string, latitude double, longitude double")
+    rows = spark.createDataFrame([(1, "Alder", 2.0), (2, "Birch", -0.5), (3, "Elm", -1.0), (4, None, 1.0),
+                                  (5, "Cedar", None)], "seq long, station string, water_level_now double")
+    got = {r.seq: (r.valid, list(r.reasons)) for r in panel.validate_readings(rows, stations).collect()}
+    assert got == {1: (True, []), 2: (False, ["negative_level", "no_coordinates"]),
+                   3: (False, ["bad_station", "negative_level"]), 4: (False, ["bad_station"]), 5: (True, [])}
