@@ -157,3 +157,16 @@ def test_validation_reasons_in_order(spark):
     got = {r.seq: (r.valid, list(r.reasons)) for r in panel.validate_readings(rows, stations).collect()}
     assert got == {1: (True, []), 2: (False, ["negative_level", "no_coordinates"]),
                    3: (False, ["bad_station", "negative_level"]), 4: (False, ["bad_station"]), 5: (True, [])}
+
+
+def test_lost_entities_lists_what_refinement_removed(spark):
+    from tideline.operators import refine
+    before = spark.createDataFrame(  # made-up readings before and after refinement
+        [(1, "R1", "Alder", 1.0), (2, "R1", "Alder", None), (3, "R1", "Birch", 2.0), (4, "R2", "Cedar", None),
+         (5, "R2", "Cedar", 999.0), (6, None, "Elm", 3.0), (7, "R3", None, 1.0)],
+        "seq long, river string, station string, water_level_now double")
+    after = before.filter("seq in (1, 6)")
+    got = {(r.kind, r.name): (r.rows_before, r.missing_target, r.stations_before, r.stations_after)
+           for r in refine.lost_entities(before, after).collect()}
+    assert got == {("station", "Birch"): (1, 0, None, None), ("station", "Cedar"): (2, 1, None, None),
+                   ("river", "R2"): (2, None, 1, 0), ("river", "R3"): (1, None, 0, 0)}
