@@ -170,3 +170,11 @@ def test_lost_entities_lists_what_refinement_removed(spark):
            for r in refine.lost_entities(before, after).collect()}
     assert got == {("station", "Birch"): (1, 0, None, None), ("station", "Cedar"): (2, 1, None, None),
                    ("river", "R2"): (2, None, 1, 0), ("river", "R3"): (1, None, 0, 0)}
+
+
+def test_null_inf_profile_counts_nan_as_null(spark):
+    from tideline.operators import refine
+    df = spark.createDataFrame([(1, "A", float("nan")), (2, None, float("inf")), (3, "C", None), (4, "D", -float("inf"))],
+                               "seq long, station string, rainfall double")
+    got = {r.column_name: (r.n_null, r.n_inf, r.n_rows) for r in refine.null_inf_profile(df).collect()}
+    assert got == {"seq": (0, None, 4), "station": (1, None, 4), "rainfall": (2, 2, 4)}
