@@ -178,3 +178,19 @@ def test_null_inf_profile_counts_nan_as_null(spark):
                                "seq long, station string, rainfall double")
     got = {r.column_name: (r.n_null, r.n_inf, r.n_rows) for r in refine.null_inf_profile(df).collect()}
     assert got == {"seq": (0, None, 4), "station": (1, None, 4), "rainfall": (2, 2, 4)}
+
+
+def test_rain_level_correlation_and_constant_rain(spark):
+    import statistics
+    from tideline.operators import reports
+    rnd = random.Random(4)
+    rows = [(i, round(rnd.uniform(0, 80), 1), round(rnd.uniform(1, 5), 2), round(rnd.uniform(1, 5), 2))
+            for i in range(200)] + [(900, None, 2.0, 1.0), (901, 3.0, 2.0, None)]  # incomplete pairs are skipped
+    schema = "seq long, rainfall double, water_level_now double, water_level_lag1 double"
+    got = reports.rain_level_correlation(spark.createDataFrame(rows, schema)).first()
+    pairs = [(r, lv - lag) for _, r, lv, lag in rows if r is not None and lag is not None]
+    assert got.n == len(pairs) == 200
+    assert abs(got.correlation - statistics.correlation(*zip(*pairs))) < 1e-9
+    constant = [(i, 10.0, float(i), 0.0) for i in range(5)]
+    got = reports.rain_level_correlation(spark.createDataFrame(constant, schema)).first()
+    assert got.correlation is None and got.n == 5
