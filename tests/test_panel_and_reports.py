@@ -194,3 +194,13 @@ def test_rain_level_correlation_and_constant_rain(spark):
     constant = [(i, 10.0, float(i), 0.0) for i in range(5)]
     got = reports.rain_level_correlation(spark.createDataFrame(constant, schema)).first()
     assert got.correlation is None and got.n == 5
+
+
+def test_top_rises_ties_by_seq(spark):
+    from tideline.operators import reports
+    rows = [(1, 0, 60.0, 3.0, 1.0), (2, 0, 70.0, 4.0, 2.0), (3, 1, 55.0, 5.0, 3.0), (4, 1, 90.0, 9.0, 1.0),
+            (5, 2, 40.0, 9.0, 0.0), (6, 2, 51.0, 2.0, None), (7, 2, 80.0, 4.0, 2.0), (8, 0, 50.0, 9.0, 0.0)]
+    schema = "seq long, station_id long, rainfall double, water_level_now double, water_level_lag1 double"
+    got = [(r.rank, r.seq) for r in reports.top_rises(spark.createDataFrame(rows, schema), k=3).collect()]
+    # heavy rain (> 50) with a delta: seq 1 (2), 2 (2), 3 (2), 4 (8), 7 (2); rain 50 and 40 do not count
+    assert sorted(got) == [(1, 4), (2, 1), (3, 2)]
