@@ -204,3 +204,12 @@ def test_top_rises_ties_by_seq(spark):
     got = [(r.rank, r.seq) for r in reports.top_rises(spark.createDataFrame(rows, schema), k=3).collect()]
     # heavy rain (> 50) with a delta: seq 1 (2), 2 (2), 3 (2), 4 (8), 7 (2); rain 50 and 40 do not count
     assert sorted(got) == [(1, 4), (2, 1), (3, 2)]
+
+
+def test_coverage_summary_flags_short_series(spark):
+    from tideline.operators import reports
+    rows = [(i, 0, BASE + dt.timedelta(hours=i)) for i in range(5)] + [(10, 1, BASE), (11, 1, None)]
+    df = spark.createDataFrame(rows, "seq long, station_id long, ts timestamp_ntz")
+    got = {r.station_id: (r.n_rows, r.first_ts, r.last_ts, r.too_short)
+           for r in reports.coverage_summary(df, min_rows=3).collect()}
+    assert got == {0: (5, BASE, BASE + dt.timedelta(hours=4), False), 1: (2, BASE, BASE, True)}
