@@ -4,7 +4,9 @@ A document is the set of its word shingles. Random trees branch the documents: a
 a document follows the branch named by its minwise shingle under that node's hash function,
 and at one node in four a second one, so a pair at the threshold is expected to stay together
 on one branch. Small nodes are compared exhaustively on the full sets; large ones branch on.
-Independent trees bring the chance that a pair never meets under ``1 - recall``.
+Independent trees bring the chance that a pair never meets under ``1 - recall``; that is
+for a pair at the threshold that must share nodes down to the last level, and nearly all
+pairs meet in small nodes on the first.
 
 Documents with equal sets are joined up front, so groups of copies cost one set. Nodes that
 stay large to the last level hold texts that are nearly alike: their members are compared
@@ -30,6 +32,8 @@ from tideline.llm.words import mix, shingle_sets
 LEVELS = 3
 #: Most documents compared exhaustively at once.
 NODE = 400
+#: Bits of the map that picks the rows whose full sets are needed: one megabyte.
+BITS = 1 << 23
 
 
 def trees_for(recall: float, similarity: float) -> int:
@@ -79,9 +83,9 @@ def _branch(members: DataFrame, level: int) -> DataFrame:
 
 
 def _nodes(members: DataFrame) -> DataFrame:
-    """Nodes with company and their sizes; of nodes with the same members one is kept."""
-    return (members.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("s"))
-            .filter("n > 1").groupBy("n", "s").agg(F.min("node").alias("node")).select("node", "n"))
+    """Nodes with company and their sizes; of nodes with the same members the first tree's is kept."""
+    return (members.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("s"))
+            .filter("n > 1").groupBy("n", "s").agg(F.min(F.struct("tree", "node")).alias("first")).select("first.node", "n"))
 
 
 def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[bytes, bytes]]:
@@ -132,15 +136,27 @@ def _compare(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return full.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a binary, b binary")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """(set_id, shingles) of rows with a ``set_id``; ``shingles`` holds ascending 64-bit numbers."""
+def _sets(docs: DataFrame, asked: DataFrame, width: int) -> DataFrame:
+    """(set_id, shingles) of the rows ``asked`` for by key; ``shingles`` holds ascending 64-bit numbers.
+
+    A bitmap of fixed size leaves out most other rows before anything moves between tasks;
+    those that it lets through by chance go in the join.
+    """
+    bit = F.pmod("key", F.lit(BITS))
+    words = asked.groupBy(F.floor(bit / 32).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 32).cast("int"))).alias("bits")).collect()
+    bitmap = np.zeros(BITS // 32, np.uint32)
+    bitmap[[w["word"] for w in words]] = [w["bits"] for w in words]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
+            at = batch.column("key").to_numpy() % BITS
+            batch = batch.filter(pa.array((bitmap[at // 32] >> (at % 32).astype(np.uint32) & 1).astype(bool)))
             sets, at = shingle_sets(batch.column("text"), width)
             data = [sets[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(data, pa.binary())], names=["set_id", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(data, pa.binary())], names=["key", "shingles"])
 
-    return docs.select("set_id", "text").mapInArrow(run, "set_id binary, shingles binary")
+    return (docs.select("key", "text").mapInArrow(run, "key long, shingles binary").join(asked, "key")
+            .dropDuplicates(["key"]).select("set_id", "shingles"))
 
 
 def _crowded(members: DataFrame, nodes: DataFrame, compare: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
@@ -165,7 +181,7 @@ def _crowded(members: DataFrame, nodes: DataFrame, compare: Callable[[DataFrame]
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
-                    recall: float = 0.9999) -> DataFrame:
+                    recall: float = 0.99) -> DataFrame:
     """One row for each document: doc_id, n_shingles, component_id and kept.
 
     Documents whose sets share at least ``percent`` % of their union are linked; links are
@@ -187,7 +203,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                                     .withColumn("node", F.xxhash64("tree")), 0))
     for level in range(1, LEVELS + 1):
         nodes = scratch.table(_nodes(members))
-        small.append(scratch.table(members.join(nodes.filter(F.col("n") <= NODE), "node").select(F.col("node").alias("cell"), "set_id")))
+        small.append(scratch.table(members.join(nodes.filter(F.col("n") <= NODE), "node").select("tree", F.col("node").alias("cell"), "set_id")))
         large = nodes.filter(F.col("n") > NODE)
         if large.isEmpty():
             break
@@ -203,13 +219,20 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     cells = reduce(DataFrame.union, small)
     asked = cells.select("set_id") if crowds is None else cells.select("set_id").union(crowds[0].select("set_id"))
     asked = distinct.select("key", "set_id").join(asked.distinct(), "set_id")
-    full = scratch.table(_sets(own.join(asked, "key").dropDuplicates(["key"]), width))
-    scratch.drop(distinct)
-    links = _compare(cells, full, percent)
+    asked = scratch.table(asked)
+    full = scratch.table(_sets(own, asked, width))
+    scratch.drop(distinct, asked)
+    # The first tree joins most of what belongs together. In the others only nodes that hold
+    # more than one component can add a link.
+    first = scratch.table(_compare(cells.filter("tree = 0"), full, percent))
+    joined = cells.filter("tree > 0").join(components(first).withColumnRenamed("id", "set_id"), "set_id", "left")
+    joined = scratch.table(joined.withColumn("component", F.coalesce("component", "set_id")))
+    open_ = joined.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("cell")
+    links = first.union(_compare(joined.join(open_, "cell"), full, percent))
     if crowds:
         links = links.union(_crowded(*crowds, lambda c: _compare(c, full, percent), scratch))
     links = scratch.table(links)
-    scratch.drop(full, *small)
+    scratch.drop(full, joined, *small)
 
     groups = components(links)
     named = (rows.filter("size > 0").groupBy("set_id").agg(F.min("id").alias("least"))

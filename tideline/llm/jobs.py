@@ -15,11 +15,17 @@ from pyspark.sql import functions as F
 
 from tideline.llm import quality_rules
 from tideline.llm.binary_packing import cut, number_sequences
+from tideline.llm.cap_filters import near_vectors
 from tideline.llm.chosen_path import near_duplicates
+from tideline.llm.fuzzy_lines import drop_repeated_lines
+from tideline.llm.maxent_lm import score_texts
 from tideline.llm.rank_merge_counts import count_tokens
 from tideline.llm.source_mixing import mix
 from tideline.llm.stratified_shards import interleave
+from tideline.llm.url_filter import Rule, judge
 
+#: Site rules that come before the URL model.
+URL_RULES = [Rule("block", "net/"), Rule("allow", "example.net/en/"), Rule("block", "example.com/de/"), Rule("allow", "org/fr/")]
 #: Groups of sources that share a top-level weight in the mixture: the last digit of the source's name.
 DOMAINS = {"0": 2.0, "1": 1.5}
 LANGUAGES = {"en": 2.0}
@@ -85,3 +91,25 @@ def judge_documents(spark: SparkSession, tables: str) -> DataFrame:
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (counted.withColumn("base_failed", failed).withColumn("kept", ~failed & F.col("rejected_by").isNull())
             .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by"))
+
+
+def link_near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Components of embeddings whose cosine is 0.9 or more."""
+    return near_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def judge_urls(spark: SparkSession, tables: str) -> DataFrame:
+    """Verdict on every page's URL, by site rules or else by the words of its host and path."""
+    judged = judge(spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def clean_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return drop_repeated_lines(_documents(spark, tables))
+
+
+def score_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Log probability of every document's text, learned from six documents in seven."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
+    return score_texts(_documents(spark, tables), held_out)

@@ -39,6 +39,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each row's words begin (one more entry for the end)."""
+    return hashes_and_endings(column)[:2]
+
+
+def hashes_and_endings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_hashes`` and a number for the last two letters of each word that ends in letters."""
     data, offsets = text_bytes(column)
     inside = ~_SPACE[data]
     begins = inside.copy()
@@ -57,7 +62,11 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * _powers(_STEP, len(data)), out=total[1:])
     hashes = mix((total[stop] - total[start]) * _powers(_BACK, len(data))[start]) if len(start) else np.zeros(0, np.uint64)
-    return hashes, np.searchsorted(start, offsets)
+    # Punctuation at the end says little about a word: step over one sign.
+    last = stop - 1
+    last = np.where((data[last] < 48) & (last > start), last - 1, last) if len(start) else last
+    endings = (_BYTE[data[last]] + np.where(last > start, _BYTE[data[last - 1]] * _STEP, np.uint64(0))) if len(start) else hashes
+    return hashes, np.searchsorted(start, offsets), endings
 
 
 def shingle_sets(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
