@@ -8,15 +8,16 @@ side by side, so batches of equal length need no padding at all.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.chunks import slices
-from tideline.llm.positions import with_position
 from tideline.llm.rank_merge_counts import PRE_TOKEN, byte_symbols
 from tideline.llm.scratch import Scratch
 
@@ -50,22 +51,24 @@ def encoder(tokenizer_path: str) -> Callable[[str], bytes]:
 
 
 def cut(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str = "text", longest: int = 1024, end_id: int = 0) -> DataFrame:
-    """Pieces of every document: doc_id, start, length, ids, doc_tokens.
+    """Pieces of every document: doc_id, start, length, ids, doc_tokens, part and nth.
 
     ``ids`` holds the piece's token ids as little-endian unsigned 32-bit numbers. Each document
     is closed by ``end_id``, so a null or empty text gives one piece of one token. ``longest``
     is a power of two. The vocabulary is a byte-level BPE file of the tokenizers library,
-    found under the same path on every machine.
+    found under the same path on every machine. ``nth`` numbers the pieces of one length that
+    task ``part`` made.
     """
     if longest < 1 or longest & (longest - 1):
         raise ValueError("longest must be a power of two")
-    schema = f"{doc_id} {docs.schema[doc_id].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long"
+    schema = f"{doc_id} {docs.schema[doc_id].dataType.simpleString()}, start long, length long, ids binary, doc_tokens long, part int, nth long"
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer_path)
+        part, made = TaskContext.get().partitionId(), Counter()
         for batch in slices(batches, text):
-            rows, starts, lengths, ids, totals = [], [], [], [], []
+            rows, starts, lengths, ids, totals, nth = [], [], [], [], [], []
             for row, value in enumerate(batch.column(text).to_pylist()):
                 data = encode(value or "") + end
                 start, n = 0, len(data) // 4
@@ -75,19 +78,25 @@ def cut(docs: DataFrame, tokenizer_path: str, doc_id: str = "doc_id", text: str
                     lengths.append(length)
                     ids.append(data[4 * start : 4 * (start + length)])
                     totals.append(n)
+                    nth.append(made[length])
+                    made[length] += 1
                     start += length
             yield pa.RecordBatch.from_arrays(
                 [batch.column(doc_id).take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()),
-                 pa.array(ids, pa.binary()), pa.array(totals, pa.int64())], names=[doc_id, "start", "length", "ids", "doc_tokens"])
+                 pa.array(ids, pa.binary()), pa.array(totals, pa.int64()), pa.array([part] * len(rows), pa.int32()), pa.array(nth, pa.int64())],
+                names=[doc_id, "start", "length", "ids", "doc_tokens", "part", "nth"])
 
     return docs.select(doc_id, text).mapInArrow(run, schema)
 
 
-def number_sequences(pieces: DataFrame, doc_id: str = "doc_id") -> DataFrame:
-    """Add ``sequence_id``, gapless from 0: longest pieces first, equal lengths side by side in
-    a random but repeatable order. Every column of ``pieces`` moves with its row."""
-    scratch = Scratch(pieces.sparkSession, "packing")
-    mixed = scratch.table(pieces.withColumn("_order", F.xxhash64(doc_id, "start")))
-    # 2^11 buckets for each length, in falling order of length.
-    bucket = -F.round(F.log2("length")).cast("long") * 2048 + F.shiftright("_order", 53)
-    return with_position(mixed, None, bucket, [F.col("_order"), F.col(doc_id), F.col("start")], "sequence_id", "_pieces").drop("_order", "_pieces")
+def number_sequences(pieces: DataFrame) -> DataFrame:
+    """Add ``sequence_id``, gapless from 0: longest pieces first and equal lengths side by side.
+
+    Pieces stay where they are. Only their counts for each length and task are gathered, and
+    these, eleven rows a task at the usual length, are what every task is sent.
+    """
+    made = Scratch(pieces.sparkSession, "packing").table(pieces)
+    before = Window.orderBy(F.desc("length"), "part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = made.groupBy("length", "part").count().select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return (made.join(F.broadcast(offsets), ["length", "part"]).withColumn("sequence_id", F.col("_before") + F.col("nth"))
+            .drop("_before", "part", "nth"))

@@ -62,7 +62,7 @@ def document_token_counts(spark: SparkSession, tables: str) -> DataFrame:
 def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
     """One row for each piece of a document; every piece is a sequence of its own, of power-of-two length."""
     pieces = cut(_documents(spark, tables), vocabulary())
-    digest = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
+    digest = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "part", "nth")
     return (number_sequences(digest).withColumn("offset", F.lit(0).cast("long"))
             .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"))
 
