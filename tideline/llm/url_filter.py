@@ -110,8 +110,8 @@ def judge(urls: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame
     parts = urls.drop("host", "path", "rule", "verdict", "words", "score").withColumn("host", host_of(F.col(url))).withColumn("path", path_of(F.col(url)))
     slim = parts.select("host", "path")
     top = lambda words: words.groupBy("word").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")).orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    names = _pieces(F.regexp_replace("host", r"\.[^.]*$", ""))
-    # Logarithms keep a host with very many pages from making its joined name a word of its own.
+    # Only names with a hyphen tell where words end; others may be joined from several.
+    names = _pieces(F.array_join(F.filter(F.split("host", r"\."), lambda x: x.contains("-")), "."))
     counts = {r["word"]: 1 + int(math.log2(r["n"])) for r in top(slim.select(F.explode(F.concat(names, _pieces(F.col("path")))).alias("word"), F.lit(0).alias("bad")))}
     usual = max(counts.values(), default=1)
     cost = word_cost(counts | dict.fromkeys([*COMMON, *SEEDS], 3 * usual))
