@@ -80,7 +80,7 @@ def test_rainfall_pairs(spark):
     got = sorted((r.line_no, r.pair_no, r.record_type, r.gauging_station, r.rainfall_mm)
                  for r in bt.extract_rainfall_pairs(df).collect())
     assert got == [(1, 1, "rainfall", "Alder", 12.5), (1, 2, "rainfall", "Birch Weir", None),
-                   (3, 0, "rainfall_raw", None, None), (4, 0, "rainfall_raw", None, None)]
+                   (3, None, "rainfall_raw", None, None), (4, None, "rainfall_raw", None, None)]
 
 
 def test_report_catalog_and_file_key(spark):

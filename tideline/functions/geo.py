@@ -58,7 +58,7 @@ def neighbor_cells(lat: Column, lon: Column, radius_km: float) -> Column:
     """Array of the (band, cell) keys that can hold a point within ``radius_km``.
 
     Bands b-1..b+1; in each, the cells covering lon +/- the widest longitude span
-    of ``radius_km`` over those bands.  Longitudes are not wrapped at +/-180.
+    of ``radius_km`` over those bands, on both sides of the date line.
     """
     h = _band_height_deg(radius_km)
     band = _band(lat, h)
@@ -67,7 +67,11 @@ def neighbor_cells(lat: Column, lon: Column, radius_km: float) -> Column:
     for db in (-1, 0, 1):
         b = band + F.lit(db)
         width = _cell_width_deg(b, h)
-        lo = F.floor((lon + F.lit(180.0) - span) / width).cast("long")
-        hi = F.floor((lon + F.lit(180.0) + span) / width).cast("long")
-        parts.append(F.transform(F.sequence(lo, hi), _keyed_by_band(b)))
+        east = lon + F.lit(180.0)
+        cell = lambda degrees, width=width: F.floor(F.least(F.greatest(degrees, F.lit(0.0)), F.lit(360.0)) / width).cast("long")
+        none = F.array().cast("array<bigint>")
+        cells = F.concat(F.sequence(cell(east - span), cell(east + span)),
+                         F.when(east < span, F.sequence(cell(east - span + 360), cell(F.lit(360.0)))).otherwise(none),
+                         F.when(east + span > 360, F.sequence(cell(F.lit(0.0)), cell(east + span - 360))).otherwise(none))
+        parts.append(F.transform(F.array_distinct(cells), _keyed_by_band(b)))
     return F.array_distinct(F.flatten(F.array(*parts)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.functions import text as tx
 from tideline.operators.layout import LEVEL_ROW
 from tideline.sources.tables import RAW_READING_FIELDS
 
@@ -53,7 +54,7 @@ def match_station_suffix(prefixes: DataFrame, stations: DataFrame, basins: DataF
     ``stations`` has ``station``; ``basins`` has ``basin``.
     """
     p = prefixes.select("prefix").distinct().withColumn(
-        "_clean", F.trim(F.regexp_replace(F.regexp_replace("prefix", RB_CODE, ""), r"\s+", " ")))
+        "_clean", F.trim(F.regexp_replace("prefix", RB_CODE, "")))
     st = longest_name_at_end(p, "_clean", stations, "station").withColumnRenamed("_match", "_station")
     d = p.join(st, "_clean", "left")
     rest = F.trim(F.expr("substring(_clean, 1, length(_clean) - length(_station))"))
@@ -116,7 +117,7 @@ def extract_level_records(lines: DataFrame, stations: DataFrame, basins: DataFra
 
 def extract_rainfall_pairs(lines: DataFrame) -> DataFrame:
     """Page-two lines to one 'rainfall' record per (capitalised name, amount) pair;
-    lines without a pair give one 'rainfall_raw' record (``pair_no`` 0)."""
+    lines without a pair give one 'rainfall_raw' record that holds only the text."""
     d = lines.filter((F.col("page") == 2) & ~F.trim("text").startswith("(") & ~F.col("text").contains("Notation"))
     d = d.withColumn("_pairs", F.filter(F.regexp_extract_all("text", F.lit(RAIN_PAIR), 0),
                                         lambda m: ~F.regexp_extract(m, r"^(.*) (\S+)$", 1).isin(RAINFALL_CODES)))
@@ -125,7 +126,7 @@ def extract_rainfall_pairs(lines: DataFrame) -> DataFrame:
         F.regexp_extract("m", r"^(.*) (\S+)$", 1).alias("gauging_station"),
         _num(F.regexp_extract("m", r"^(.*) (\S+)$", 2)).alias("rainfall_mm"), F.lit(None).cast("string").alias("raw_text"))
     raw = d.filter(F.size("_pairs") == 0).select(
-        "source", "line_no", F.lit(0).alias("pair_no"), F.lit("rainfall_raw").alias("record_type"),
+        "source", "line_no", F.lit(None).cast("int").alias("pair_no"), F.lit("rainfall_raw").alias("record_type"),
         F.lit(None).cast("string").alias("gauging_station"), F.lit(None).cast("double").alias("rainfall_mm"),
         F.col("text").alias("raw_text"))
     return pairs.unionByName(raw)
@@ -139,7 +140,7 @@ def extract_table_records(cells: DataFrame, meta: DataFrame) -> DataFrame:
     """Table rows to raw reading records: cells trimmed, rows with at least ten
     cells, a unit cell and a fifth cell other than 'alert'; cells map by position;
     date and time come from the report metadata of the source."""
-    d = cells.withColumn("_c", F.transform("cells", lambda c: F.trim(c)))
+    d = cells.withColumn("_c", F.transform("cells", lambda c: tx.strip(c)))
     keep = ((F.size("_c") >= 10) & F.exists("_c", lambda c: c.isin("m", "ft"))
             & F.coalesce(F.lower(F.get("_c", 4)) != "alert", F.lit(True)))
     d = d.filter(keep)
@@ -149,9 +150,8 @@ def extract_table_records(cells: DataFrame, meta: DataFrame) -> DataFrame:
     return d.join(m, "source", "left")
 
 
-OCR_ROW = (r"(?i)^(.+?)\s+(m|ft)\s+((?:-?[0-9]+(?:\.[0-9]+)?|N\.?A\.?))\s+((?:-?[0-9]+(?:\.[0-9]+)?|N\.?A\.?))\s+"
-           r"((?:-?[0-9]+(?:\.[0-9]+)?|N\.?A\.?))\s+((?:-?[0-9]+(?:\.[0-9]+)?|N\.?A\.?))\s+((?:-?[0-9]+(?:\.[0-9]+)?|N\.?A\.?))"
-           r"\s+([A-Za-z][A-Za-z ]*?)(?:\s+(-?[0-9]+(?:\.[0-9]+)?|-))?(?:\s+(?:rising|falling|steady|normal))?\s*$")
+_OCR_NUMBER = r"\s+(-?[0-9]+(?:\.[0-9]+)?|N\.?A\.?)"
+OCR_ROW = (r"(?i)^(.+?)\s+(m|ft)" + 5 * _OCR_NUMBER + r"\s+([A-Za-z][A-Za-z ]*?)(?:\s+(-?[0-9]+(?:\.[0-9]+)?|-))?(?:\s+(?:rising|falling|steady|normal))?\s*$")
 
 
 def extract_ocr_records(lines: DataFrame, meta: DataFrame) -> DataFrame:

@@ -74,7 +74,7 @@ def active_hazards(incidents: DataFrame) -> DataFrame:
         "incident_id", "latitude", "longitude")
 
 
-def nearest_hazards(users: DataFrame, hazards: DataFrame, k: int = 3, start_km: float = 2.0,
+def nearest_hazards(users: DataFrame, hazards: DataFrame, k: int = 3, start_km: float = 0.05,
                     stage=None) -> DataFrame:
     """The ``k`` nearest hazards of each user by haversine distance (ties: smaller id).
 
@@ -84,11 +84,16 @@ def nearest_hazards(users: DataFrame, hazards: DataFrame, k: int = 3, start_km:
     quadruples until it covers the globe, where the remaining users take all the
     hazards they can reach.  Only open users move on, so dense areas settle with
     few candidate pairs.  ``stage(df, name)`` writes each round's open users to
-    cut lineage.
+    cut lineage.  Of hazards at one spot only the ``k`` smallest ids can be among the
+    nearest, so the others are left out before the first round.
 
     ``users`` is (user_id, latitude, longitude); ``hazards`` (incident_id, latitude, longitude).
     """
     half_globe = math.pi * geo.EARTH_RADIUS_KM
+    spot = Window.partitionBy("latitude", "longitude").orderBy("incident_id")
+    hazards = hazards.withColumn("_at_spot", F.row_number().over(spot)).filter(F.col("_at_spot") <= k).drop("_at_spot")
+    if stage is not None:
+        hazards = stage(hazards, "nearest_hazards")
     open_users = users
     settled = []
     radius = start_km

@@ -7,7 +7,6 @@ target position), so no station's history is ever collected into one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -63,18 +62,14 @@ def training_rows(rows: DataFrame, target_bounds=PLAUSIBLE_LEVEL) -> DataFrame:
     return d
 
 
-def sized(df: DataFrame, rows_per_partition: int = 1_000_000) -> DataFrame:
-    """Repartition to one partition per ``rows_per_partition`` rows.
-
-    MLlib's tree learners run several small jobs per tree level; many near-empty
-    partitions only add task overhead, while at scale the count grows with the data.
-    """
-    n = df.count()
-    return df.repartition(max(1, math.ceil(n / rows_per_partition)))
+def spread(df: DataFrame) -> DataFrame:
+    """Deal training rows evenly over at least all cores of the cluster."""
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def train_gbt(rows: DataFrame, target_bounds=PLAUSIBLE_LEVEL, **params) -> PipelineModel:
-    return gbt_pipeline(**params).fit(sized(training_rows(rows, target_bounds)))
+    return gbt_pipeline(**params).fit(spread(training_rows(rows, target_bounds)))
 
 
 def station_mean_baseline(rows: DataFrame) -> DataFrame:
@@ -112,7 +107,7 @@ def tune_gbt(rows: DataFrame, n_trees=(100, 200), depths=(3, 5), rates=(0.05, 0.
     """
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="skip")
     data = assembler.transform(station_folds(rows.filter(F.col("split") == "train"), folds, seed))
-    data = sized(data.select("features", TARGET, "fold")).cache()
+    data = spread(data.select("features", TARGET, "fold")).cache()
     lo, hi = target_bounds if target_bounds is not None else (None, None)
     longest = max(n_trees)
     settings = [(d, r, s) for d in depths for r in rates for s in subsamples]

@@ -89,8 +89,13 @@ def stations_per_river(df: DataFrame) -> DataFrame:
 
 
 def approx_stations_per_river(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct stations per river (``rsd`` relative error)."""
-    return df.groupBy("river").agg(F.approx_count_distinct("station", rsd=rsd).cast("long").alias("n_stations_approx"))
+    """Distinct stations per river: exact up to ten, above that a HyperLogLog++ estimate
+    with ``rsd`` relative error."""
+    pairs = df.filter(F.col("station").isNotNull()).groupBy("river", "station").count()
+    counts = pairs.groupBy("river").agg(F.count(F.lit(1)).alias("_exact"), F.approx_count_distinct("station", rsd=rsd).alias("_sketch"))
+    found = df.select("river").distinct().join(counts.withColumnRenamed("river", "_river"), F.col("river").eqNullSafe(F.col("_river")), "left")
+    n = F.when(F.col("_exact") > 10, F.col("_sketch")).otherwise(F.coalesce("_exact", F.lit(0)))
+    return found.select("river", n.cast("long").alias("n_stations_approx"))
 
 
 def lost_entities(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -2,9 +2,9 @@
 
 A plain ``Window.partitionBy(station).orderBy(ts)`` sends a whole station to one
 task, so a station holding a third of all rows would serialise the job.  These
-helpers split every series into buckets that follow its order (an hour of
-``ts``, or a block of ``seq``) and window within ``(series, bucket)``.  What
-crosses a bucket edge is settled on a small side table:
+helpers split every series of more than ``BUCKET_ROWS`` rows into buckets that
+follow its order and window within ``(series, bucket)``.  Most series are one
+bucket.  What crosses a bucket edge is settled on a small side table:
 
 * the first and last ``depth`` rows of every bucket (the "edge" rows) are
   windowed per series to give exact lags for the first rows of each bucket, and
@@ -26,12 +26,17 @@ from pyspark.sql import functions as F
 HOUR_SECONDS = 3600
 SEQ_BLOCK = 4096
 
+#: Rows of a bucket, roughly: few enough for one task, many enough that edges hardly count.
+BUCKET_ROWS = 20_000
+#: Most series whose bounds are sent to every task; beyond it they are joined by a shuffle.
+SENT_SERIES = 100_000
+
 _BK = "_bk"
 
 
 def time_bucket(ts_col: str, seconds: int = HOUR_SECONDS) -> Column:
     """Bucket id of a timestamp; preserves order."""
-    return F.floor(F.unix_micros(F.col(ts_col).cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("long")
+    return F.floor(F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col(ts_col).cast("timestamp_ntz")) / F.lit(seconds * 1_000_000)).cast("long")
 
 
 def seq_bucket(seq_col: str, block: int = SEQ_BLOCK) -> Column:
@@ -45,6 +50,19 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def with_buckets(df: DataFrame, by: Sequence[str], fine: Column) -> DataFrame:
+    """Add the bucket of each row: ``fine``, a number that follows the series' order, cut
+    into equal ranges, one for every ``BUCKET_ROWS`` rows of the series."""
+    d = df.withColumn("_fine", fine)
+    bounds = d.groupBy(*by).agg(F.min("_fine").alias("_lo"), F.max("_fine").alias("_hi"), F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).alias("_parts"))
+    split = bounds.filter("_parts > 1")
+    found = split.limit(SENT_SERIES + 1).collect()
+    if len(found) <= SENT_SERIES:
+        split = F.broadcast(df.sparkSession.createDataFrame(found, split.schema))
+    at = F.floor((F.col("_fine") - F.col("_lo")) * F.col("_parts") / (F.col("_hi") - F.col("_lo") + 1))
+    return _null_safe_join(d, split, by).withColumn(_BK, F.coalesce(at, F.lit(0)).cast("long")).drop("_fine", "_lo", "_hi", "_parts")
+
+
 def with_neighbors(
     df: DataFrame,
     by: Sequence[str],
@@ -63,7 +81,7 @@ def with_neighbors(
     values = values or {}
     by = list(by)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    d = df.withColumn(_BK, bucket)
+    d = with_buckets(df, by, bucket)
     for name, expr in values.items():
         d = d.withColumn(f"_v_{name}", expr)
     w = Window.partitionBy(*by, _BK).orderBy(*order_cols)
@@ -116,7 +134,7 @@ def with_fills(
     ``{name}_next`` (first non-null at or after the row) within the series."""
     by = list(by)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    d = df.withColumn(_BK, bucket)
+    d = with_buckets(df, by, bucket)
     for name, expr in values.items():
         d = d.withColumn(f"_v_{name}", expr)
     w = Window.partitionBy(*by, _BK).orderBy(*order_cols)

@@ -116,5 +116,5 @@ SELECT ts, any_value(actual) AS actual,
        max(prediction) FILTER (WHERE model = 'lstm') AS lstm,
        max(prediction) FILTER (WHERE model = 'tft') AS tft
 FROM d GROUP BY ts
-HAVING count(DISTINCT model) = (SELECT count(DISTINCT model) FROM d)
+HAVING count(DISTINCT model) = (SELECT count(DISTINCT model) FROM model_forecasts)
 """

@@ -113,7 +113,7 @@ def fitted_sequence_model(spark: SparkSession, root: str):
         sc = scaler(spark, root).first()
         actual = md.invert_minmax(F.col("y"), sc)
         train = _samples(sequences(spark, root).filter((F.col("split") == "train") & actual.between(*md.PLAUSIBLE_LEVEL)))
-        md.sequence_regressor().fit(md.sized(train)).write().save(path + "/model")
+        md.sequence_regressor().fit(md.spread(train)).write().save(path + "/model")
         scaler(spark, root).write.parquet(path + "/scaler")
         return path
 

@@ -300,9 +300,11 @@ def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
     from tideline.operators import panel
     ws = workspace(spark)
     updates = readings(spark, root).select("station", "ts", "seq", "water_level_now", "rainfall")
-    merged = panel.upsert_readings(None, updates)
-    target = ws.fresh("tables", "readings_snapshot", "v1")
+    before = ws.latest.get(("readings_snapshot", root))
+    merged = panel.upsert_readings(spark.read.parquet(before) if before else None, updates)
+    target = ws.fresh("tables", "readings_snapshot")
     merged.write.parquet(target)
+    ws.latest["readings_snapshot", root] = target
     return spark.read.parquet(target)
 
 

@@ -62,6 +62,20 @@ class Workspace:
         self.root = f"{checkpoint_dir(spark)}/tideline-run-{uuid.uuid4().hex[:12]}"
         self._tables: dict[tuple, DataFrame] = {}
         self._values: dict[tuple, object] = {}
+        #: Folders of tables that a job keeps up to date, by name and input folder.
+        self.latest: dict[tuple[str, str], str] = {}
+
+    def _state(self, key: tuple) -> tuple:
+        """``key`` with the names, sizes and times of the files in each folder that it names,
+        so that results of a folder are worked out anew once its tables change."""
+        found = []
+        for part in key:
+            if isinstance(part, str) and "/" in part and not part.startswith(("http:", "https:")):
+                path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(part)
+                files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+                if files.exists(path):
+                    found += sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files.listStatus(path))
+        return (*key, *found)
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -75,14 +89,16 @@ class Workspace:
 
         Writing cuts the lineage and lets later jobs of the same run share the result.
         """
+        names, key = key, self._state(key)
         if key not in self._tables:
-            target = self.path("tables", name or "_".join(str(k).replace("/", "_") for k in key)[-120:], uuid.uuid4().hex[:8])
+            target = self.path("tables", name or "_".join(str(k).replace("/", "_") for k in names)[-120:], uuid.uuid4().hex[:8])
             build().write.parquet(target)
             self._tables[key] = self.spark.read.parquet(target)
         return self._tables[key]
 
     def remember(self, key: tuple, build):
         """Compute ``build()`` once per key for this run and return the kept value."""
+        key = self._state(key)
         if key not in self._values:
             self._values[key] = build()
         return self._values[key]
@@ -94,12 +110,12 @@ class Workspace:
         return self.spark.read.parquet(target)
 
 
-_WORKSPACES: dict[int, Workspace] = {}
+_WORKSPACES: dict[str, Workspace] = {}
 
 
 def workspace(spark: SparkSession) -> Workspace:
     """The workspace of this session, created on first use."""
-    key = id(spark.sparkContext._jsc)
+    key = spark.sparkContext.applicationId
     if key not in _WORKSPACES:
         _WORKSPACES[key] = Workspace(spark)
     return _WORKSPACES[key]
