@@ -8,15 +8,17 @@ Independent trees bring the chance that a pair never meets under ``1 - recall``;
 for a pair at the threshold that must share nodes down to the last level, and nearly all
 pairs meet in small nodes on the first.
 
-Documents with equal sets are joined up front, so groups of copies cost one set. Nodes that
-stay large to the last level hold texts that are nearly alike: their members are compared
-with one of them first, and only those in other components are then compared with all, in blocks.
+Documents with equal sets are joined up front, so groups of copies cost one set. The first
+tree's nodes are compared before any other, large ones in blocks that all hold one member in
+common, which joins most of what belongs together. From then on only nodes that hold more than
+one component are compared or branch on, as no other can add a link. Of those that stay large
+to the last level, the members outside the largest component are compared with all, in blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
@@ -75,69 +77,77 @@ def _describe(docs: DataFrame, width: int, trees: int) -> DataFrame:
 
 
 def _branch(members: DataFrame, level: int) -> DataFrame:
-    """Members (tree, set_id, node) of the next level's nodes, from rows that have ``tokens`` too."""
+    """Members (tree, key, component, node) of the next level's nodes, from rows that have ``tokens`` too."""
     first = (F.col("tree") * LEVELS + level) * 2
     name = lambda slot: F.xxhash64("node", F.lit(slot), F.col("tokens")[first + slot])
     second = F.when(F.pmod(F.xxhash64("node"), F.lit(4)) == 0, F.array(name(1))).otherwise(F.array().cast("array<long>"))
-    return members.select("tree", "set_id", F.explode(F.concat(F.array(name(0)), second)).alias("node"))
+    return members.select("tree", "key", "component", F.explode(F.concat(F.array(name(0)), second)).alias("node"))
 
 
-def _nodes(members: DataFrame) -> DataFrame:
-    """Nodes with company and their sizes; of nodes with the same members the first tree's is kept."""
-    return (members.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("s"))
-            .filter("n > 1").groupBy("n", "s").agg(F.min(F.struct("tree", "node")).alias("first")).select("first.node", "n"))
+def _with_company(members: DataFrame, last: bool) -> DataFrame:
+    """Members of nodes that hold others too, with the node's size ``n``.
+
+    Nodes that will be compared and have the same members as another are left out but for the first.
+    """
+    compared = F.lit(True) if last else F.col("n") <= NODE
+    nodes = (members.groupBy("tree", "node").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).alias("s"))
+             .filter("n > 1").groupBy("n", "s", F.when(~compared, F.col("node")).alias("own")).agg(F.min(F.struct("tree", "node")).alias("first")))
+    return members.join(nodes.select("first.node", "n"), "node")
 
 
-def _links(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[bytes, bytes]]:
+def _links(keys: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all similar sets of one node: no pair in different components is left out.
 
-    Each set in turn is compared at once with all sets that aren't in its component yet.
+    ``groups`` holds the components known before. Each set in turn is compared at once with
+    all sets that aren't in its component yet.
     """
-    ids, which = np.unique(ids, return_index=True)
+    keys, which = np.unique(keys, return_index=True)
+    group = groups[which]
     sizes = np.array([len(sets[i]) for i in which])
-    flat, owner = np.concatenate([sets[i] for i in which]), np.repeat(np.arange(len(ids)), sizes)
-    group, found = np.arange(len(ids)), []
-    for k in range(len(ids) - 1):
+    flat, owner = np.concatenate([sets[i] for i in which]), np.repeat(np.arange(len(keys)), sizes)
+    at, found = np.r_[0, np.cumsum(sizes)], []
+    for k in range(len(keys) - 1):
         others = group != group[k]
         others[:k] = False
         others &= 100 * np.minimum(sizes, sizes[k]) >= percent * np.maximum(sizes, sizes[k])
         if not others.any():
             continue
-        mine = flat[owner == k]
+        mine = flat[at[k] : at[k + 1]]
         open_ = others[owner]
         values = flat[open_]
         place = np.minimum(np.searchsorted(mine, values), len(mine) - 1)
-        shared = np.bincount(owner[open_][mine[place] == values], minlength=len(ids))
+        shared = np.bincount(owner[open_][mine[place] == values], minlength=len(keys))
         for j in np.flatnonzero(others & (100 * shared >= percent * (sizes + sizes[k] - shared))):
-            found.append((ids[k], ids[j]))
+            found.append((keys[k], keys[j]))
             group[group == group[j]] = group[k]
     return found
 
 
 def _compare(cells: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) found within each cell; ``cells`` has (cell, set_id) with few rows a cell."""
+    """Links (a, b) found within each cell; ``cells`` has (cell, key, component) with few rows a cell."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cell, ids, own = None, [], []
+        cell, keys, groups, own = None, [], [], []
 
         def done() -> pa.RecordBatch:
-            links = _links(np.array(ids, object), own, percent) if len(ids) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.binary()) for i in (0, 1)], names=["a", "b"])
+            links = _links(np.array(keys), np.array(groups), own, percent) if len(keys) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
 
         for batch in batches:
-            for name, set_id, data in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+            for name, key, group, data in zip(*(batch.column(i).to_pylist() for i in range(4)), strict=True):
                 if name != cell:
                     yield done()
-                    cell, ids, own = name, [], []
-                ids.append(set_id)
+                    cell, keys, groups, own = name, [], [], []
+                keys.append(key)
+                groups.append(group)
                 own.append(np.frombuffer(data, np.uint64))
         yield done()
 
-    full = cells.join(sets, "set_id").select("cell", "set_id", "shingles")
-    return full.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a binary, b binary")
+    full = cells.join(sets, "key").select("cell", "key", "component", "shingles")
+    return full.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, "a long, b long")
 
 
 def _sets(docs: DataFrame, asked: DataFrame, width: int) -> DataFrame:
-    """(set_id, shingles) of the rows ``asked`` for by key; ``shingles`` holds ascending 64-bit numbers.
+    """(key, shingles) of the rows ``asked`` for by key; ``shingles`` holds ascending 64-bit numbers.
 
     A bitmap of fixed size leaves out most other rows before anything moves between tasks;
     those that it lets through by chance go in the join.
@@ -155,29 +165,27 @@ def _sets(docs: DataFrame, asked: DataFrame, width: int) -> DataFrame:
             data = [sets[a:b].tobytes() for a, b in zip(at[:-1], at[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(data, pa.binary())], names=["key", "shingles"])
 
-    return (docs.select("key", "text").mapInArrow(run, "key long, shingles binary").join(asked, "key")
-            .dropDuplicates(["key"]).select("set_id", "shingles"))
-
-
-def _crowded(members: DataFrame, nodes: DataFrame, compare: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
-    """Links within nodes of any size. ``members`` has (node, set_id), ``nodes`` (node, n)."""
-    lead = members.groupBy("node").agg(F.min("set_id").alias("lead"))
-    dealt = (members.join(nodes, "node").withColumn("blocks", F.ceil(F.col("n") / NODE))
-             .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks"))))
-    spread = lead.join(nodes, "node").select("node", F.explode(F.sequence(F.lit(0), F.ceil(F.col("n") / NODE) - 1)).alias("block"), F.col("lead").alias("set_id"))
-    star = scratch.table(compare(dealt.select("node", "block", "set_id").union(spread).distinct()
-                                 .select(F.xxhash64("node", "block").alias("cell"), "set_id")))
-    # Members outside the lead's component meet every block of the node, in blocks of their own.
-    groups = scratch.table(components(star))
-    grouped = (dealt.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-    led = (lead.join(groups.withColumnRenamed("id", "lead"), "lead", "left").select("node", F.coalesce("component", "lead").alias("main")))
-    apart = scratch.table(grouped.join(led, "node").filter("component != main").select("node", "set_id", "blocks"))
-    strips = (apart.groupBy("node").agg(F.ceil(F.count(F.lit(1)) / NODE).alias("strips")))
-    left = (apart.join(strips, "node").withColumn("strip", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("strips")))
-            .select("node", "strip", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "set_id"))
-    right = (dealt.join(strips, "node").select("node", F.explode(F.sequence(F.lit(0).cast("long"), F.col("strips") - 1)).alias("strip"), "block", "set_id"))
-    rest = compare(left.union(right).distinct().select(F.xxhash64("node", "strip", "block").alias("cell"), "set_id"))
-    return star.union(rest)
+    return docs.select("key", "text").mapInArrow(run, "key long, shingles binary").join(asked, "key").dropDuplicates(["key"])
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Cells of one tree's nodes: a small node is one, a large one is dealt to blocks that share its first member."""
+    count = F.ceil(F.col("n") / NODE)
+    dealt = members.withColumn("block", F.pmod(F.xxhash64("key"), count))
+    lead = members.filter(F.col("n") > NODE).groupBy("node", "n").agg(F.min("key").alias("key"))
+    spread = lead.select("node", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)).alias("block"), "key")
+    return dealt.select("node", "block", "key").union(spread).select(F.xxhash64("node", "block").alias("cell"), "key", F.col("key").alias("component"))
+
+
+def _strips(members: DataFrame) -> DataFrame:
+    """Cells in which the members outside a node's largest component meet all of its members."""
+    main = members.groupBy("node", "component").count().groupBy("node").agg(F.max_by("component", F.struct("count", "component")).alias("main"), (F.sum("count") - F.max("count")).alias("apart"))
+    dealt = (members.join(main, "node").withColumn("blocks", F.ceil(F.col("n") / NODE)).withColumn("strips", F.ceil(F.col("apart") / NODE)))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    strip, block = F.pmod(F.xxhash64("key", F.lit(1)), F.col("strips")), F.pmod(F.xxhash64("key"), F.col("blocks"))
+    left = dealt.filter("component != main").select("node", strip.alias("strip"), every("blocks").alias("block"), "key", "component")
+    right = dealt.select("node", every("strips").alias("strip"), block.alias("block"), "key", "component")
+    return left.union(right).select(F.xxhash64("node", "strip", "block").alias("cell"), "key", "component")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80,
@@ -195,49 +203,36 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     trees = trees_for(recall, percent / 100)
     own = docs.select(F.col(doc_id).alias("id"), F.xxhash64(doc_id, F.lit(0), text).alias("key"), F.col(text).alias("text"))
     rows = scratch.table(_describe(own, width, trees))
-    sets = rows.filter("size > 0").select("set_id", "key", "tokens").dropDuplicates(["set_id"])
-    distinct = scratch.table(sets)
-
-    small, crowds = [], None
-    members = scratch.table(_branch(distinct.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-                                    .withColumn("node", F.xxhash64("tree")), 0))
+    distinct = scratch.table(rows.filter("size > 0").groupBy("set_id").agg(F.min("key").alias("key"), F.first("tokens").alias("tokens"), F.min("id").alias("least")))
+
+    roots = distinct.select("key", "tokens", F.col("key").alias("component"), F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    branched = scratch.table(_branch(roots.withColumn("node", F.xxhash64("tree")), 0))
+    members = scratch.table(_with_company(branched, False))
+    scratch.drop(branched)
+    full = scratch.buckets(_sets(own, members.select("key").distinct(), width), "key")
+    first = scratch.table(_compare(_blocks(members.filter("tree = 0")), full, percent))
+    joined = components(first).withColumnRenamed("id", "key")
+    members = members.drop("component").join(joined, "key", "left").withColumn("component", F.coalesce("component", "key"))
+
+    cells = []
     for level in range(1, LEVELS + 1):
-        nodes = scratch.table(_nodes(members))
-        small.append(scratch.table(members.join(nodes.filter(F.col("n") <= NODE), "node").select("tree", F.col("node").alias("cell"), "set_id")))
-        large = nodes.filter(F.col("n") > NODE)
+        members = scratch.table(members)
+        several = members.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("node")
+        members = scratch.table(members.join(several, "node"))
+        small, large = members.filter(F.col("n") <= NODE), members.filter(F.col("n") > NODE)
+        cells.append((small if level > 1 else small.filter("tree > 0")).select(F.col("node").alias("cell"), "key", "component"))
         if large.isEmpty():
             break
-        crowd = members.join(large, "node")
         if level == LEVELS:
-            crowds = scratch.table(crowd.select("node", "set_id")), large
-            break
-        deeper = scratch.table(_branch(crowd.join(distinct.select("set_id", "tokens"), "set_id"), level))
-        scratch.drop(members)
-        members = deeper
-    scratch.drop(members)
-
-    cells = reduce(DataFrame.union, small)
-    asked = cells.select("set_id") if crowds is None else cells.select("set_id").union(crowds[0].select("set_id"))
-    asked = distinct.select("key", "set_id").join(asked.distinct(), "set_id")
-    asked = scratch.table(asked)
-    full = scratch.table(_sets(own, asked, width))
-    scratch.drop(distinct, asked)
-    # The first tree joins most of what belongs together. In the others only nodes that hold
-    # more than one component can add a link.
-    first = scratch.table(_compare(cells.filter("tree = 0"), full, percent))
-    joined = cells.filter("tree > 0").join(components(first).withColumnRenamed("id", "set_id"), "set_id", "left")
-    joined = scratch.table(joined.withColumn("component", F.coalesce("component", "set_id")))
-    open_ = joined.groupBy("cell").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("cell")
-    links = first.union(_compare(joined.join(open_, "cell"), full, percent))
-    if crowds:
-        links = links.union(_crowded(*crowds, lambda c: _compare(c, full, percent), scratch))
-    links = scratch.table(links)
-    scratch.drop(full, joined, *small)
-
-    groups = components(links)
-    named = (rows.filter("size > 0").groupBy("set_id").agg(F.min("id").alias("least"))
-             .join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id")))
-    named = scratch.table(named)
+            cells.append(_strips(large))
+        else:
+            branched = scratch.table(_branch(large.join(distinct.select("key", "tokens"), "key"), level))
+            members = _with_company(branched, level + 1 == LEVELS)
+    links = scratch.table(first.union(_compare(reduce(DataFrame.union, cells), full, percent)))
+    scratch.drop(full)
+
+    named = distinct.select("set_id", "key", "least").join(components(links).withColumnRenamed("id", "key"), "key", "left")
+    named = scratch.table(named.withColumn("component", F.coalesce("component", "key")))
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     found = rows.join(named.join(least, "component").select("set_id", "component_id"), "set_id", "left")
     component = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id"))

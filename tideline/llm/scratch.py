@@ -6,6 +6,8 @@ Writing a table cuts the lineage: a lost executor costs only the stage it was in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tideline.session import workspace
@@ -26,6 +28,16 @@ class Scratch:
         self._made[id(back)] = target
         return back
 
+    def buckets(self, df: DataFrame, key: str) -> DataFrame:
+        """Write ``df`` in buckets of ``key``, so that joins on it leave these rows in place."""
+        target = self._space.fresh("scratch", self._name)
+        name = f"scratch_{uuid.uuid4().hex}"
+        count = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.write.bucketBy(count, key).option("path", target).format("parquet").saveAsTable(name)
+        back = self.spark.table(name)
+        self._made[id(back)] = target
+        return back
+
     def drop(self, *tables: DataFrame) -> None:
         """Delete tables returned by ``table``; others are left alone."""
         jvm = self.spark.sparkContext._jvm
