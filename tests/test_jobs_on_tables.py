@@ -4,6 +4,8 @@ import duckdb
 from pyspark.sql import functions as F
 
 from tideline.plans import bulletins, catalog, models, readings
+from tideline.sources.tables import RAW_READING_SCHEMA
+from tideline.streaming.ingest import ingest_incremental
 
 
 def test_clean_readings_invariants(spark, sf0001):
@@ -63,6 +65,33 @@ def test_extraction_jobs_run(spark, sf0001):
     assert cat.select("url").distinct().count() == cat.count()
 
 
+def test_each_unread_report_gives_one_error_record(spark, sf0001):
+    log = bulletins.extraction_log(spark, sf0001)
+    rows = {r["source"]: r for r in log.collect()}
+    assert len(rows) == log.count()
+    words = {r[0] for r in spark.read.parquet(f"{sf0001}/word_boxes.parquet").select("source").distinct().collect()}
+    failed = {s for s, r in rows.items() if r["outcome"] == "error"}
+    assert failed and failed == set(rows) - words
+    errors = bulletins.extract_text_bulletins(spark, sf0001).filter("record_type = 'error'").collect()
+    assert sorted(r["source"] for r in errors) == sorted(failed) and all(r["raw_text"] for r in errors)
+    levels = bulletins.extract_level_records(spark, sf0001).filter("record_type = 'water_level'").count()
+    assert sum(r["n_level"] for r in rows.values()) == levels
+
+
+def test_a_file_delivered_twice_is_stored_once(spark, tmp_path):
+    schema = RAW_READING_SCHEMA
+    rows = lambda source, first: spark.createDataFrame([(first + i, *[None] * 14, source) for i in range(5)], schema).coalesce(1)
+    land = lambda df: df.write.mode("append").parquet(str(tmp_path / "landing"))
+    run = lambda: sorted(r["seq"] for r in ingest_incremental(spark, *[str(tmp_path / n) for n in ("landing", "table", "state")]).collect())
+    land(rows("a.pdf", 0))
+    land(rows("a.pdf", 0))
+    assert run() == list(range(5))
+    land(rows("a.pdf", 0))
+    land(rows("b.pdf", 5))
+    assert run() == list(range(10))
+    assert run() == list(range(10))
+
+
 def test_gbt_beats_station_mean(spark, sf001):
     from tideline.operators.models import station_mean_baseline
     pred = models.train_gbt_forecast(spark, sf001)

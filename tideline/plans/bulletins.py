@@ -121,11 +121,41 @@ def _text_records(spark, root):
 
 def extract_text_bulletins(spark: SparkSession, root: str) -> DataFrame:
     """Level, rainfall and raw-line records of text bulletins with report metadata and
-    listing title, date and time where the catalog names the report."""
+    URL, listing title, date and time where the catalog names the report.  A PDF report
+    of which no line could be read gives one ``error`` record."""
     from tideline.plans import catalog
     recs = _text_records(spark, root)
     cat = catalog.catalog_by_key(spark, root)
-    return recs.join(cat, recs["source"] == cat["file_key"], "left").drop("file_key")
+    failed = _reports(spark, root).filter(~F.col("is_read")).drop("is_read").withColumns(
+        {"record_type": F.lit("error"), "raw_text": F.lit("no line of text found")})
+    return (recs.join(cat, recs["source"] == cat["file_key"], "left").drop("file_key")
+            .unionByName(failed, allowMissingColumns=True))
+
+
+def _reports(spark, root):
+    """PDF reports that are listed or have words, with their listing and whether a line was read."""
+    from tideline.plans import catalog
+    cat = catalog.catalog_by_key(spark, root).withColumnRenamed("file_key", "source")
+    names = cat.select("source").union(_words(spark, root).select("source")).distinct().filter(F.col("source").endswith(".pdf"))
+    read = text_lines(spark, root).select("source", F.lit(True).alias("is_read")).distinct()
+    return (names.join(cat, "source", "left").join(read, "source", "left")
+            .withColumn("is_read", F.coalesce("is_read", F.lit(False))))
+
+
+def extraction_log(spark: SparkSession, root: str) -> DataFrame:
+    """What each PDF report yielded: one row per report with its outcome and record counts.
+
+    The extracted records, with one ``error`` record for each failed report, are written as a table.
+    """
+    records = workspace(spark).materialize(("text_records", root), lambda: extract_text_bulletins(spark, root), "text_records")
+    later = layout.flag_boilerplate(text_lines(spark, root)).filter((F.col("page") > 2) & ~F.col("is_boilerplate"))
+    kinds = {"n_level": "water_level", "n_level_raw": "water_level_raw", "n_rainfall": "rainfall",
+             "n_rainfall_raw": "rainfall_raw", "n_page_lines": "page_line"}
+    counts = (records.select("source", "record_type").union(later.select("source", F.lit("page_line")))
+              .groupBy("source").agg(*[F.count_if(F.col("record_type") == kind).alias(name) for name, kind in kinds.items()]))
+    return _reports(spark, root).join(counts, "source", "left").select(
+        "source", "url", F.col("list_title").alias("title"), F.when(F.col("is_read"), "read").otherwise("error").alias("outcome"),
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in kinds])
 
 
 def extract_ocr_bulletins(spark: SparkSession, root: str) -> DataFrame:

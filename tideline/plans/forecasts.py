@@ -35,6 +35,11 @@ def persistence_baseline(spark: SparkSession, root: str) -> DataFrame:
     return ev.persistence_baseline(_forecasts(spark, root))
 
 
+def surge_skill(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each model beats repeating the last level when the river rises fast, and when not."""
+    return ev.surge_skill(read_table(spark, root, "holdout_forecasts"))
+
+
 def align_predictions(spark: SparkSession, root: str, station_id: int = 0) -> DataFrame:
     return ev.align_predictions(_forecasts(spark, root), station_id=station_id)
 
@@ -118,3 +123,20 @@ SELECT ts, any_value(actual) AS actual,
 FROM d GROUP BY ts
 HAVING count(DISTINCT model) = (SELECT count(DISTINCT model) FROM model_forecasts)
 """
+
+SURGE_SKILL_SQL = """
+WITH ranked AS (
+  SELECT station_id, ts, actual, row_number() OVER (PARTITION BY station_id, ts ORDER BY seq DESC, actual DESC) AS place
+  FROM holdout_forecasts),
+pairs AS (
+  SELECT f.model, f.actual, f.prediction, r.actual AS previous,
+         CASE WHEN round(f.actual - r.actual, 4) >= 0.1 THEN 'surge' ELSE 'calm' END AS regime
+  FROM holdout_forecasts f JOIN ranked r
+    ON r.place = 1 AND r.station_id = f.station_id AND r.ts = f.ts - INTERVAL 1 HOUR
+  WHERE f.prediction IS NOT NULL)
+SELECT model, regime, count(*)::BIGINT AS n, avg(abs(actual - prediction)) AS model_mae,
+       avg(abs(actual - previous)) AS persistence_mae,
+       CASE WHEN avg(abs(actual - previous)) <> 0
+            THEN 1 - avg(abs(actual - prediction)) / avg(abs(actual - previous)) END AS skill
+FROM pairs GROUP BY model, regime
+"""
