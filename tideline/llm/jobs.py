@@ -22,6 +22,8 @@ from tideline.llm.maxent_lm import score_texts
 from tideline.llm.rank_merge_counts import count_tokens
 from tideline.llm.source_mixing import mix
 from tideline.llm.stratified_shards import interleave
+from tideline.llm.toxicity import score_toxicity
+from tideline.llm.trie_codes import compress
 from tideline.llm.url_filter import Rule, judge
 
 #: Site rules that come before the URL model.
@@ -113,3 +115,14 @@ def score_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Log probability of every document's text, learned from six documents in seven."""
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 7 == 2
     return score_texts(_documents(spark, tables), held_out)
+
+
+def compress_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """An eight-byte code for every embedding, with its error and the codebooks' digest."""
+    return compress(spark.read.parquet(f"{tables}/embeddings.parquet"))
+
+
+def judge_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of four documents in five."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
+    return score_toxicity(_documents(spark, tables), spark.read.parquet(f"{tables}/labels.parquet"), held_out)
