@@ -108,7 +108,7 @@ def test_network_gradients_match_differences():
     network, rng = Network(7, 4, 3, dtype=np.float64), np.random.default_rng(0)
     for value in network.p.values():
         value[...] = rng.standard_normal(value.shape) / 2
-    features, words = Features.of([[0, 1], [2], [], [3, 4, 5], [6, 1]]), np.array([[0, 1], [2, 3], [4, -1], [1, -1]])
+    features, words = Features(np.array([0, 1, 2, 3, 4, 5, 6, 1]), np.array([2, 1, 0, 3, 2])), np.array([[0, 1], [2, 3], [4, -1], [1, -1]])
 
     def loss() -> float:
         return float((network.forward(network.inputs(features.mean(network.p["features"])), words) ** 2).sum() / 2)

@@ -29,10 +29,6 @@ class Features:
     def __init__(self, flat: np.ndarray, counts: np.ndarray):
         self.flat, self.counts = flat, counts
 
-    @classmethod
-    def of(cls, lists: list[list[int]]) -> Features:
-        return cls(np.array([f for x in lists for f in x], np.int64), np.array([len(x) for x in lists], np.int64))
-
     def take(self, words: np.ndarray) -> Features:
         """The features of some words."""
         counts = self.counts[words]
@@ -59,7 +55,7 @@ def _sum_rows(rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndar
 class Network:
     """Parameters by name; ``features`` is the number of word features."""
 
-    def __init__(self, features: int, width: int = 16, hidden: int = 16, seed: int = 3, dtype: type = np.float32):
+    def __init__(self, features: int, width: int = 8, hidden: int = 8, seed: int = 3, dtype: type = np.float32):
         rng = np.random.default_rng(seed)
 
         def random(*shape: int) -> np.ndarray:

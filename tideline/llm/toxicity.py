@@ -23,7 +23,8 @@ from tideline.llm.chunks import slices
 from tideline.llm.gated_network import Adam, Features, Network
 
 #: Letters and digits; what is longer than a word can be is read in pieces.
-_WORD = re.compile(r"[^\W_]{1,32}")
+LONGEST = 32
+_WORD = re.compile(rf"[^\W_]{{1,{LONGEST}}}")
 #: Words of a window, and from one window's start to the next.
 WINDOW, STRIDE = 64, 48
 #: Training steps in which a window drawn by chance stands for its text, before the model can tell the worst.
@@ -34,10 +35,23 @@ BATCH = 1024
 KEPT = 300_000
 
 
-def character_runs(word: str) -> list[str]:
-    """A word's features: itself, its beginnings, and each four characters in a row."""
-    marked = f"<{word}>"
-    return list({marked, *(marked[:k] for k in range(4, min(len(marked), 10))), *(marked[k:k + 4] for k in range(len(marked) - 3))})
+def _beginnings(words: list[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of each word's first 1, 2, ... letters (0 from its end on), and of the whole word."""
+    letters = np.array(words, dtype=f"U{LONGEST}").view(np.uint32).reshape(len(words), LONGEST)
+    hashes, whole = np.zeros((len(words), LONGEST), np.uint64), np.full(len(words), seed, np.uint64)
+    for k in range(LONGEST):
+        goes_on = letters[:, k] > 0
+        whole = np.where(goes_on, (whole ^ letters[:, k]) * np.uint64(0x9E3779B97F4A7C15), whole)
+        whole ^= np.where(goes_on, whole >> np.uint64(29), np.uint64(0))
+        hashes[:, k] = np.where(goes_on, whole, 0)
+    return hashes, whole
+
+
+def character_runs(words: list[str]) -> np.ndarray:
+    """Each word's features: hashes of itself, its first 3 to 8 and its last 3 to 6 letters; 0 where it has fewer."""
+    ahead, whole = _beginnings(words, 1)
+    back, _ = _beginnings([w[::-1] for w in words], 2)
+    return np.concatenate([whole[:, None] ^ np.uint64(3), ahead[:, 2:8], back[:, 2:6]], axis=1)
 
 
 def windows(n: int) -> list[int]:
@@ -54,13 +68,20 @@ def _grid(words: np.ndarray, starts: list[int]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """A trained network with the numbers of its features; without one, ``share`` is every text's score."""
+    """A trained network and its features' hashes, sorted; without a network ``share`` is every text's score."""
 
     share: float
-    numbers: dict[str, int]
+    runs: np.ndarray
     network: Network | None
 
 
+def _known(found: np.ndarray, runs: np.ndarray) -> Features:
+    """Words' features as places in ``runs``, without those that aren't there."""
+    place = np.searchsorted(runs, found).clip(max=len(runs) - 1)
+    there = runs[place] == found
+    return Features(place[there], there.sum(axis=1))
+
+
 class Scorer:
     """Scores of texts under a model."""
 
@@ -81,9 +102,8 @@ class Scorer:
         distinct = list(set().union(*spelled))
         unseen = [w for w in distinct if w not in known]
         known.update(zip(unseen, range(len(known), len(known) + len(unseen)), strict=True))
-        numbers = self.model.numbers
-        lists = [[numbers[f] for f in character_runs(w) if f in numbers] for w in unseen]
-        self.means = np.concatenate([self.means, Features.of(lists).mean(self.model.network.p["features"])])
+        features = _known(character_runs(unseen), self.model.runs)
+        self.means = np.concatenate([self.means, features.mean(self.model.network.p["features"])])
         place = dict(zip(distinct, range(len(distinct)), strict=True))
         inputs = self.model.network.inputs(self.means[[known[w] for w in distinct]])
         return [np.fromiter(map(place.__getitem__, words), np.int64, len(words)) for words in spelled], inputs
@@ -125,9 +145,9 @@ def _local(features: Features, network: Network, words: np.ndarray) -> tuple[Fea
     return known, known.mean(network.p["features"]), here.reshape(words.shape) - int(used[0] < 0)
 
 
-def fit(texts: list[str | None], toxic: list[int], epochs: int = 25, steps: int = 600, batch: int = 64, rate: float = 0.01, rare: int = 5,
+def fit(texts: list[str | None], toxic: list[int], epochs: int = 25, steps: int = 400, batch: int = 64, rate: float = 0.01, rare: int = 5,
         most_windows: int = 64, seed: int = 5) -> Model:
-    """Train a model. Features found in fewer than ``rare`` texts are left out.
+    """Train a model. Features that occur fewer than ``rare`` times, each word once a text, are left out.
 
     A text is used ``epochs`` times, fewer where that would take more than ``steps`` steps.
     Of a text with more than ``most_windows`` windows as many are drawn anew each time.
@@ -135,16 +155,18 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 25, steps: int
     truth = np.array(toxic, np.float32)
     share = float(truth.mean()) if len(truth) else 0.0
     spelled = [_WORD.findall((t or "").lower()) for t in texts]
-    distinct = sorted(set().union(*spelled))
-    runs = {w: character_runs(w) for w in distinct}
-    found = Counter(f for words in spelled for f in set().union(*(runs[w] for w in set(words))))
-    numbers = {f: i for i, f in enumerate(sorted(f for f, n in found.items() if n >= rare))}
-    if not 0 < share < 1 or not numbers:
-        return Model(share, {}, None)
-    features = Features.of([[numbers[f] for f in runs[w] if f in numbers] for w in distinct])
+    texts_with = Counter(w for words in spelled for w in set(words))
+    distinct = sorted(texts_with)
+    found = character_runs(distinct)
+    runs, which = np.unique(found, return_inverse=True)
+    times = np.bincount(which.ravel(), np.repeat([texts_with[w] for w in distinct], found.shape[1]))
+    runs = runs[(times >= rare) & (runs > 0)]
+    if not 0 < share < 1 or not len(runs):
+        return Model(share, runs, None)
+    features = _known(found, runs)
     place = {w: i for i, w in enumerate(distinct)}
     numbered = [np.array([place[w] for w in words], np.int64) for words in spelled]
-    network = Network(len(numbers), seed=seed)
+    network = Network(len(runs), seed=seed)
     network.p["bias"][0] = np.log(share / (1 - share))
     steps = min(steps, -(-epochs * len(texts) // batch))
     adam, rng, order = Adam(network, rate), np.random.default_rng(seed), np.array([], np.int64)
@@ -170,18 +192,19 @@ def fit(texts: list[str | None], toxic: list[int], epochs: int = 25, steps: int
         given = network.forward(network.inputs(means), here.T, keep)
         slope = (1 / (1 + np.exp(-given)) - truth[some]) / len(some)
         adam.step(network.backward(known, means, here.T, keep, slope.astype(np.float32)))
-    return Model(share, numbers, network)
+    return Model(share, runs, network)
 
 
-def train(labelled: DataFrame, most: int = 12_000) -> bytes:
-    """A model, pickled, learned from (id, text, toxic) in one task.
+def train(texts: DataFrame, labels: DataFrame, most: int = 12_000) -> bytes:
+    """A model, pickled, learned in one task from texts (id, text) and labels (id, toxic).
 
-    At most ``most`` rows are used, a fixed random choice by id, a third of them toxic at most.
+    At most ``most`` labels are used, a fixed random choice by id, a third of them toxic at most.
     """
-    ids = labelled.filter("toxic in (0, 1)").select("id", F.col("toxic").cast("int").alias("toxic"))
-    order = F.xxhash64("id", F.lit(17)), F.col("id")
-    chosen = (ids.filter("toxic = 1").orderBy(*order).limit(most // 3)
-              .union(ids.filter("toxic = 0").orderBy(*order).limit(most - most // 3)).select("id").distinct())
+    known = labels.filter("toxic in (0, 1)").select("id", F.col("toxic").cast("int").alias("toxic")).join(texts.select("id").distinct(), "id", "left_semi")
+    order = F.xxhash64("id", F.lit(17)), F.col("id"), F.col("toxic")
+    # Ids are chosen first, so that only the texts of the choice move.
+    chosen = (known.filter("toxic = 1").orderBy(*order).limit(most // 3)
+              .union(known.filter("toxic = 0").orderBy(*order).limit(most - most // 3)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts, toxic = [], []
@@ -190,8 +213,7 @@ def train(labelled: DataFrame, most: int = 12_000) -> bytes:
             toxic += batch.column("toxic").to_pylist()
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(fit(texts, toxic))], pa.binary())], names=["model"])
 
-    sample = labelled.filter("toxic in (0, 1)").join(F.broadcast(chosen), "id").select("id", "text", F.col("toxic").cast("int").alias("toxic"))
-    one = sample.repartition(1).sortWithinPartitions(F.xxhash64("id", "text"), "toxic")
+    one = texts.join(F.broadcast(chosen), "id").repartition(1).sortWithinPartitions(F.xxhash64("id", "text"), "toxic")
     found = one.select("text", "toxic").mapInArrow(run, "model binary").first()
     return bytes(found["model"]) if found else pickle.dumps(fit([], []))
 
@@ -208,8 +230,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, doc_id:
     """
     slim = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
     marks = labels.select(F.col(doc_id).alias("id"), F.col(toxic).alias("toxic"))
-    learned = slim.filter("not held_out").select(F.col("doc_id").alias("id"), "text").join(marks, "id")
-    model = train(learned, most)
+    model = train(slim.filter("not held_out").select(F.col("doc_id").alias("id"), "text"), marks, most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(pickle.loads(model))
