@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tideline.operators import bulletins, catalog, evaluation, incidents, refine, series
+from tideline.operators import bulletins, catalog, evaluation, incidents, models, refine, series
 from tideline.session import workspace
 from tideline.sources.ragged import read_ragged_csv
 
@@ -76,6 +76,27 @@ def test_a_long_series_is_split_with_few_edge_rows(spark, monkeypatch):
                for r in got.filter("station = 'hot'").collect())
 
 
+def test_a_burst_of_readings_is_split_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(series, "BUCKET_ROWS", 400)
+    start = dt.datetime(2022, 1, 1)
+    # Years of half-daily readings, and most rows within a few days.
+    times = [start + dt.timedelta(hours=12 * i) for i in range(600)] + [start + dt.timedelta(days=100, minutes=3 * i) for i in range(3400)]
+    df = spark.createDataFrame([("hot", t, i) for i, t in enumerate(times)], "station string, ts timestamp_ntz, seq long").repartition(4)
+    dealt = series.with_buckets(df, ["station"], series.time_bucket("ts")).groupBy(series._BK).agg(F.count("*").alias("n"), F.min("ts").alias("a"), F.max("ts").alias("z"))
+    buckets = dealt.orderBy("a").collect()
+    assert len(buckets) == 10 and max(b["n"] for b in buckets) <= 2 * 400
+    assert all(b["z"] < c["a"] and b[series._BK] < c[series._BK] for b, c in zip(buckets, buckets[1:]))
+    got = series.with_neighbors(df, ["station"], ["ts", "seq"], series.time_bucket("ts"), {"s": F.col("seq")}, depth=1, position=True).collect()
+    order = [i for _, i in sorted(zip(times, range(len(times))))]
+    assert {r["seq"]: (r["_pos"], r["s_lag1"]) for r in got} == {i: (p, order[p - 1] if p else None) for p, i in enumerate(order)}
+
+
+def test_history_crosses_blocks(spark):
+    df = spark.createDataFrame([(s, i, i) for s, n in ((1, 1100), (2, 3)) for i in range(n)], "station_id long, time_idx long, v long")
+    got = models.with_history(df, 12, F.col("v"), "past").collect()
+    assert len(got) == 1103 and all(r["past"] == list(range(max(0, r["v"] - 12), r["v"])) for r in got)
+
+
 def test_kept_results_follow_the_folder(spark, tmp_path):
     folder = str(tmp_path / "tables")
     spark.range(3).write.parquet(folder + "/a.parquet")

@@ -25,22 +25,22 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius:
     return F.lit(2 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def _band_height_deg(radius_km: float) -> float:
-    return min(180.0, radius_km / KM_PER_DEGREE)
+def _band_height_deg(radius_km: float | Column) -> Column:
+    return F.least(F.lit(180.0), F.lit(radius_km) / KM_PER_DEGREE)
 
 
-def _band(lat: Column, h: float) -> Column:
-    return F.floor((lat + F.lit(90.0)) / F.lit(h)).cast("long")
+def _band(lat: Column, h: Column) -> Column:
+    return F.floor((lat + F.lit(90.0)) / h).cast("long")
 
 
-def _cell_width_deg(band: Column, h: float) -> Column:
-    lo = band * F.lit(h) - F.lit(90.0)
-    hi = lo + F.lit(h)
+def _cell_width_deg(band: Column, h: Column) -> Column:
+    lo = band * h - F.lit(90.0)
+    hi = lo + h
     edge = F.least(F.greatest(F.abs(lo), F.abs(hi)), F.lit(89.9))
-    return F.least(F.lit(360.0), F.lit(h) / F.cos(F.radians(edge)))
+    return F.least(F.lit(360.0), h / F.cos(F.radians(edge)))
 
 
-def grid_cell(lat: Column, lon: Column, radius_km: float) -> Column:
+def grid_cell(lat: Column, lon: Column, radius_km: float | Column) -> Column:
     """The (band, cell) key of a point, as a struct."""
     h = _band_height_deg(radius_km)
     band = _band(lat, h)
@@ -54,7 +54,7 @@ def _keyed_by_band(band: Column):
     return key
 
 
-def neighbor_cells(lat: Column, lon: Column, radius_km: float) -> Column:
+def neighbor_cells(lat: Column, lon: Column, radius_km: float | Column) -> Column:
     """Array of the (band, cell) keys that can hold a point within ``radius_km``.
 
     Bands b-1..b+1; in each, the cells covering lon +/- the widest longitude span

@@ -118,14 +118,16 @@ def fill_basin(raw: DataFrame) -> DataFrame:
     return _file_fills(raw, dates=False, basin=True)
 
 
-def impute_thresholds_mode(df: DataFrame, cols: Sequence[str] = tuple(THRESHOLD_FIELDS), by: str = "station") -> DataFrame:
-    """Fill each NULL threshold with its station's most frequent value (ties: smallest).
+def impute_thresholds_mode(df: DataFrame, cols: Sequence[str] = tuple(THRESHOLD_FIELDS), by: str = "station",
+                           known: DataFrame | None = None) -> DataFrame:
+    """Fill each NULL threshold with its station's most frequent value (ties: smallest),
+    among the rows of ``known`` if given.
 
     All columns are counted in one map-side-combined aggregate on (station,
     column, value), so a hot station costs partial aggregates, never a group in one
     task, and the modes come back in a single join.
     """
-    stacked = df.select(by, F.inline(F.array(*[
+    stacked = (df if known is None else known).select(by, F.inline(F.array(*[
         F.struct(F.lit(i).alias("_c"), F.col(c).alias("_x")) for i, c in enumerate(cols)])))
     counts = stacked.filter(F.col("_x").isNotNull()).groupBy(by, "_c", "_x").count()
     modes = counts.groupBy(by).agg(*[
@@ -171,30 +173,39 @@ READING_COLUMNS = [
 def clean_readings(raw: DataFrame, fill_rain: bool = True, stage=None) -> DataFrame:
     """The whole cleaning chain from raw text rows to typed, labelled readings.
 
-    Order: station recovery, shift repair, date fill, numeric typing, timestamps,
-    basin fill, threshold modes, rainfall zero fill, flood status; rows without a
-    timestamp are then dropped (see :func:`typed_readings`) and the flow trend is
-    labelled.  ``river`` is the filled basin label and ``station`` is trimmed.
-    ``fill_rain=False`` leaves missing rainfall NULL for peer imputation.
+    First :func:`clean_files`, then :func:`clean_stations`.  ``stage(df, name)`` may write
+    the per-file stage to a table and return it read back, so that the per-station stage
+    starts from a short lineage.
+    """
+    d = clean_files(raw)
+    return clean_stations(d if stage is None else stage(d, "typed_readings"), fill_rain)
+
 
-    ``stage(df, name)`` may write the per-file stage to a table and return it read
-    back, so that the per-station stage starts from a short lineage.
+def clean_files(raw: DataFrame) -> DataFrame:
+    """Steps within a bulletin file: station recovery, shift repair, date and basin fill,
+    numeric typing and timestamps.  Every row stays; ``ts`` is NULL where unreadable.
+
+    ``river`` is the filled basin label and ``station`` is trimmed.
     """
     d = recover_station_names(raw)
     d = repair_shifted_columns(d)
     d = _file_fills(d, dates=True, basin=True)
     d = coerce_numeric(d)
     d = build_timestamps(d)
-    d = d.withColumn("station", tx.strip("station")).drop("shifted", "river_basin", "date", "time")
-    if stage is not None:
-        d = stage(d, "typed_readings")
-    d = impute_thresholds_mode(d)
+    return d.withColumn("station", tx.strip("station")).drop("shifted", "river_basin", "date", "time")
+
+
+def clean_stations(typed: DataFrame, fill_rain: bool = True) -> DataFrame:
+    """Steps within a station for rows with a timestamp: flow trend, threshold modes,
+    rainfall zero fill and flood status.  Rows without one count for the modes only.
+
+    ``fill_rain=False`` leaves missing rainfall NULL for peer imputation.
+    """
+    d = flow_trend(typed.filter(F.col("ts").isNotNull()))
+    d = impute_thresholds_mode(d, known=typed)
     if fill_rain:
         d = zero_fill(d)
-    d = classify_flood_status(d)
-    d = d.filter(F.col("ts").isNotNull())
-    d = flow_trend(d)
-    return d.select(*READING_COLUMNS)
+    return classify_flood_status(d).select(*READING_COLUMNS)
 
 
 def typed_readings(raw: DataFrame) -> DataFrame:

@@ -78,48 +78,48 @@ def nearest_hazards(users: DataFrame, hazards: DataFrame, k: int = 3, start_km:
                     stage=None) -> DataFrame:
     """The ``k`` nearest hazards of each user by haversine distance (ties: smaller id).
 
-    Rounds of growing radius: a round joins the still-open users with hazards in
-    the grid cells around them and settles every user that has at least ``k``
-    hazards inside the radius (those are then exactly its k nearest).  The radius
-    quadruples until it covers the globe, where the remaining users take all the
-    hazards they can reach.  Only open users move on, so dense areas settle with
-    few candidate pairs.  ``stage(df, name)`` writes each round's open users to
-    cut lineage.  Of hazards at one spot only the ``k`` smallest ids can be among the
-    nearest, so the others are left out before the first round.
+    Hazards are counted in the cells of a pyramid of grids, each twice as coarse as the
+    one below, from ``start_km`` to the whole globe.  The smallest cell around a user
+    that holds ``k`` hazards tells how far to search: the next grid's cell size reaches
+    all of it, except in wide cells near a pole.  Hazards in the cells around the user
+    are then ranked by distance.  Who has fewer than ``k`` within the radius searches
+    twice as far in another round.  ``stage(df, name)`` writes tables to cut lineage.
+    Of hazards at one spot only the ``k`` smallest ids can be among the nearest, so the
+    others are left out first.
 
     ``users`` is (user_id, latitude, longitude); ``hazards`` (incident_id, latitude, longitude).
     """
-    half_globe = math.pi * geo.EARTH_RADIUS_KM
+    keep = stage or (lambda df, name: df)
+    top = math.ceil(math.log2(math.pi * geo.EARTH_RADIUS_KM / start_km))
+    radius = F.lit(start_km) * F.pow(F.lit(2.0), F.col("_level"))
+    levels = F.explode(F.sequence(F.lit(0), F.lit(top))).alias("_level")
+    own_cell = geo.grid_cell(F.col("latitude"), F.col("longitude"), radius)
+
     spot = Window.partitionBy("latitude", "longitude").orderBy("incident_id")
-    hazards = hazards.withColumn("_at_spot", F.row_number().over(spot)).filter(F.col("_at_spot") <= k).drop("_at_spot")
-    if stage is not None:
-        hazards = stage(hazards, "nearest_hazards")
-    open_users = users
+    apart = hazards.withColumn("_at_spot", F.row_number().over(spot)).filter(F.col("_at_spot") <= k)
+    placed = keep(apart.select("incident_id", "latitude", "longitude", levels).withColumn("_key", own_cell), "hazard_cells")
+    enough = placed.groupBy("_level", "_key").count().filter(F.col("count") >= k).select("_level", "_key")
+    around = users.select("user_id", "latitude", "longitude", levels).withColumn("_key", own_cell)
+    least = around.join(enough, ["_level", "_key"]).groupBy("user_id").agg(F.min("_level").alias("_level"))
+    level = F.least(F.coalesce(F.col("_level") + 1, F.lit(top)), F.lit(top))
+    searching = keep(users.join(least, "user_id", "left").withColumn("_level", level), "hazard_searches")
+
     settled = []
-    radius = start_km
-    round_no = 0
     while True:
-        final = radius >= half_globe
-        probe = open_users.select("user_id", F.col("latitude").alias("u_lat"), F.col("longitude").alias("u_lon"),
-                                  F.explode(geo.neighbor_cells(F.col("latitude"), F.col("longitude"), radius)).alias("_key"))
-        hz = hazards.select("incident_id", "latitude", "longitude",
-                            geo.grid_cell(F.col("latitude"), F.col("longitude"), radius).alias("_key"))
+        probe = searching.select("user_id", F.col("latitude").alias("u_lat"), F.col("longitude").alias("u_lon"), "_level",
+                                 F.explode(geo.neighbor_cells(F.col("latitude"), F.col("longitude"), radius)).alias("_key"))
         dist = geo.haversine_km(F.col("u_lat"), F.col("u_lon"), F.col("latitude"), F.col("longitude"))
-        pairs = probe.join(hz, "_key").select("user_id", "incident_id", dist.alias("distance_km")).filter(
-            F.col("distance_km") <= radius)
+        pairs = probe.join(placed, ["_level", "_key"]).select("user_id", "_level", "incident_id", dist.alias("distance_km")).filter(
+            (F.col("distance_km") <= radius) | (F.col("_level") == top))
         w = Window.partitionBy("user_id").orderBy("distance_km", "incident_id")
-        ranked = pairs.withColumn("rank", F.row_number().over(w)).withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy("user_id")))
-        done = ranked if final else ranked.filter(F.col("_found") >= k)
-        settled.append(done.filter(F.col("rank") <= k).select("user_id", F.col("rank").cast("int"), "incident_id", "distance_km"))
-        if final:
-            break
-        open_users = open_users.join(done.select("user_id").distinct(), "user_id", "left_anti")
-        if stage is not None:
-            open_users = stage(open_users, f"nearest_open_{round_no}")
-        if open_users.isEmpty():
+        ranked = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        found = keep(ranked.withColumn("_found", F.count(F.lit(1)).over(Window.partitionBy("user_id"))), "hazard_ranks")
+        done = found.filter((F.col("_found") == k) | (F.col("_level") == top))
+        settled.append(done.select("user_id", F.col("rank").cast("int"), "incident_id", "distance_km"))
+        left = searching.filter(F.col("_level") < top).join(done.select("user_id").distinct(), "user_id", "left_anti")
+        searching = keep(left.withColumn("_level", F.col("_level") + 1), "hazard_searches")
+        if searching.isEmpty():
             break
-        radius *= 4
-        round_no += 1
     out = settled[0]
     for part in settled[1:]:
         out = out.unionByName(part)

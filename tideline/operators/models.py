@@ -1,12 +1,13 @@
 """Forecasting models on MLlib: boosted trees, sequence and panel regressors.
 
 Training data stays distributed: MLlib fits on partitions and scoring is a
-``transform``.  Sequence samples are built with an explode + group by (station,
-target position), so no station's history is ever collected into one task.
+``transform``.  Sequence samples are windowed over overlapping blocks of positions,
+so no station's history is ever collected into one task.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -62,10 +63,18 @@ def training_rows(rows: DataFrame, target_bounds=PLAUSIBLE_LEVEL) -> DataFrame:
     return d
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal training rows evenly over at least all cores of the cluster."""
-    spark = df.sparkSession
-    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+#: Most training rows of a partition.
+PARTITION_ROWS = 1_000_000
+
+
+def spread(df: DataFrame, fits: int = 1) -> DataFrame:
+    """Deal training rows evenly over the cores that one of ``fits`` concurrent fits can have.
+
+    Each level of each tree is a job over all partitions, so more of them than cores only
+    add waiting; large tables get as many as keep a partition's size in bounds.
+    """
+    cores = math.ceil(df.sparkSession.sparkContext.defaultParallelism / fits)
+    return df.repartition(max(cores, math.ceil(df.count() / PARTITION_ROWS)))
 
 
 def train_gbt(rows: DataFrame, target_bounds=PLAUSIBLE_LEVEL, **params) -> PipelineModel:
@@ -107,7 +116,7 @@ def tune_gbt(rows: DataFrame, n_trees=(100, 200), depths=(3, 5), rates=(0.05, 0.
     """
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="skip")
     data = assembler.transform(station_folds(rows.filter(F.col("split") == "train"), folds, seed))
-    data = spread(data.select("features", TARGET, "fold")).cache()
+    data = spread(data.select("features", TARGET, "fold"), parallelism).cache()
     lo, hi = target_bounds if target_bounds is not None else (None, None)
     longest = max(n_trees)
     settings = [(d, r, s) for d in depths for r in rates for s in subsamples]
@@ -174,28 +183,35 @@ def invert_minmax(scaled: F.Column, scaler_row, col: str = TARGET) -> F.Column:
     return scaled * F.lit(rng) + F.lit(lo)
 
 
+#: Positions of a series that are windowed together.
+BLOCK = 512
+
+
+def with_history(df: DataFrame, size: int, value: F.Column, name: str, by: str = "station_id") -> DataFrame:
+    """Add ``name``: ``value`` of the up to ``size`` rows before each row, oldest first.
+
+    ``df`` has the rows' positions in ``time_idx``.  They are windowed in blocks of
+    ``BLOCK`` positions, and a block also gets the last ``size`` rows of the one before
+    it: little more than the table itself is shuffled, and a long series lies in many blocks.
+    """
+    block = F.floor(F.col("time_idx") / BLOCK)
+    follows = F.pmod("time_idx", F.lit(BLOCK)) >= BLOCK - size
+    placed = df.withColumn("_v", value).withColumn("_block", F.explode(F.when(follows, F.array(block, block + 1)).otherwise(F.array(block))))
+    before = Window.partitionBy(by, "_block").orderBy("time_idx").rowsBetween(-size, -1)
+    return placed.withColumn(name, F.collect_list("_v").over(before)).filter(F.col("_block") == block).drop("_v", "_block")
+
+
 def make_sequences(rows: DataFrame, size: int = 12, cols: Sequence[str] = tuple(MODEL_FEATURES), by: str = "station_id",
                    frac: float = 0.8) -> DataFrame:
     """For row i >= ``size`` of each station: x = scaled features of rows
     i-size .. i-1 (oldest first), y = scaled target of row i; then a
-    chronological split of the samples.
-
-    Every row is sent to the ``size`` samples that use it and grouped by (station,
-    target position): a shuffle proportional to the output, balanced however long
-    a station is.
-    """
-    pos = ft.time_index(rows, by)
+    chronological split of the samples."""
     vec = F.array(*[F.col(f"{c}_scaled").cast("double") for c in cols])
-    feats = pos.select(by, "time_idx", vec.alias("v"))
-    sent = feats.select(by, F.explode(F.sequence(F.lit(1), F.lit(size))).alias("k"), "v", "time_idx").select(
-        by, (F.col("time_idx") + F.col("k")).alias("target_idx"), F.struct((F.lit(size) - F.col("k")).alias("slot"), "v").alias("e"))
-    grouped = sent.groupBy(by, "target_idx").agg(F.array_sort(F.collect_list("e")).alias("es"))
-    grouped = grouped.filter(F.size("es") == size)
-    targets = pos.filter(F.col("time_idx") >= size).select(
-        by, F.col("time_idx").alias("target_idx"), "seq", "ts", F.col(f"{TARGET}_scaled").alias("y"))
-    samples = targets.join(grouped, [by, "target_idx"]).select(
-        by, "seq", "ts", F.transform("es", lambda e: e["v"]).alias("x"), "y")
-    return ft.chrono_split(samples, frac, by).select(by, "seq", "ts", "x", "y", "split")
+    slim = ft.time_index(rows, by).select(by, "seq", "ts", "time_idx", "series_len", vec.alias("v"), F.col(f"{TARGET}_scaled").alias("y"))
+    samples = with_history(slim, size, F.col("v"), "x", by).filter(F.col("time_idx") >= size)
+    # Sample i is row i + size, so its place among the samples is known.
+    train = F.col("time_idx") - size < F.floor(F.lit(frac) * (F.col("series_len") - size))
+    return samples.select(by, "seq", "ts", "x", "y", F.when(train, "train").otherwise("test").alias("split"))
 
 
 def sequence_regressor(max_iter: int = 30, max_depth: int = 5, seed: int = 42) -> GBTRegressor:

@@ -70,9 +70,10 @@ def flood_episodes(readings: DataFrame) -> DataFrame:
     station's flood rows is constant along a run, so each run is one group of an
     ordinary (partially aggregated) ``groupBy``.
     """
-    pos = series.with_neighbors(readings, ["station"], ["ts", "seq"], series.time_bucket("ts"), position=True)
+    dealt = series.with_buckets(readings, ["station"], series.time_bucket("ts"))
+    pos = series.with_neighbors(dealt, ["station"], ["ts", "seq"], None, position=True)
     flood = pos.filter(F.col("remarks").isin(FLOOD_STATES)).withColumnRenamed("_pos", "_all_pos").drop("_n")
-    flood = series.with_neighbors(flood, ["station"], ["ts", "seq"], series.time_bucket("ts"), position=True)
+    flood = series.with_neighbors(flood, ["station"], ["ts", "seq"], None, position=True)
     runs = flood.withColumn("_run", F.col("_all_pos") - F.col("_pos"))
     return runs.groupBy("station", "_run").agg(
         F.min_by("seq", F.struct("ts", "seq")).alias("first_seq"),

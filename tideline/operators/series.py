@@ -3,8 +3,9 @@
 A plain ``Window.partitionBy(station).orderBy(ts)`` sends a whole station to one
 task, so a station holding a third of all rows would serialise the job.  These
 helpers split every series of more than ``BUCKET_ROWS`` rows into buckets that
-follow its order and window within ``(series, bucket)``.  Most series are one
-bucket.  What crosses a bucket edge is settled on a small side table:
+follow its order and hold about equally many rows, and window within
+``(series, bucket)``.  Most series are one bucket.  What crosses a bucket edge is
+settled on a small side table:
 
 * the first and last ``depth`` rows of every bucket (the "edge" rows) are
   windowed per series to give exact lags for the first rows of each bucket, and
@@ -28,8 +29,10 @@ SEQ_BLOCK = 4096
 
 #: Rows of a bucket, roughly: few enough for one task, many enough that edges hardly count.
 BUCKET_ROWS = 20_000
-#: Most series whose bounds are sent to every task; beyond it they are joined by a shuffle.
-SENT_SERIES = 100_000
+#: Most buckets of a series (a power of two); a series of more than BUCKETS * BUCKET_ROWS rows has larger ones.
+BUCKETS = 256
+#: Most split series whose cuts are sent to every task (20 MB); beyond it they are joined by a shuffle.
+SENT_SERIES = 10_000
 
 _BK = "_bk"
 
@@ -52,22 +55,34 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 def with_buckets(df: DataFrame, by: Sequence[str], fine: Column) -> DataFrame:
     """Add the bucket of each row: ``fine``, a number that follows the series' order, cut
-    into equal ranges, one for every ``BUCKET_ROWS`` rows of the series."""
+    at quantiles of the series' rows, one bucket for every ``BUCKET_ROWS`` of them.
+
+    However unevenly a series' rows lie in time, a bucket holds about as many as any
+    other; only rows of one ``fine`` value always stay together.  The rows are counted
+    at once, so ``df`` should be a written table or a light step after one.
+    """
     d = df.withColumn("_fine", fine)
-    bounds = d.groupBy(*by).agg(F.min("_fine").alias("_lo"), F.max("_fine").alias("_hi"), F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).alias("_parts"))
-    split = bounds.filter("_parts > 1")
+    ranks = [i / BUCKETS for i in range(1, BUCKETS)]
+    counted = d.groupBy(*by).agg(F.ceil(F.count(F.lit(1)) / BUCKET_ROWS).alias("_parts"), F.percentile_approx("_fine", ranks, 20 * BUCKETS).alias("_at"))
+    parts = F.least(F.col("_parts"), F.lit(BUCKETS))
+    cuts = F.transform(F.sequence(F.lit(1).cast("long"), parts - 1), lambda i: F.get("_at", F.floor(i * BUCKETS / parts) - 1))
+    split = counted.filter("_parts > 1").select(*by, cuts.alias("_cuts"))
     found = split.limit(SENT_SERIES + 1).collect()
+    if not found:
+        return df.withColumn(_BK, F.lit(0).cast("long"))
     if len(found) <= SENT_SERIES:
         split = F.broadcast(df.sparkSession.createDataFrame(found, split.schema))
-    at = F.floor((F.col("_fine") - F.col("_lo")) * F.col("_parts") / (F.col("_hi") - F.col("_lo") + 1))
-    return _null_safe_join(d, split, by).withColumn(_BK, F.coalesce(at, F.lit(0)).cast("long")).drop("_fine", "_lo", "_hi", "_parts")
+    # The number of cuts before a row, by halving: cuts beyond the last are null and never passed.
+    steps = F.array(*[F.lit(BUCKETS >> i) for i in range(1, BUCKETS.bit_length())])
+    bucket = F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(F.get("_cuts", at + step - 1) < F.col("_fine"), step).otherwise(0))
+    return _null_safe_join(d, split, by).withColumn(_BK, F.when(F.col("_cuts").isNull(), 0).otherwise(bucket).cast("long")).drop("_fine", "_cuts")
 
 
 def with_neighbors(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    bucket: Column,
+    bucket: Column | None,
     values: dict[str, Column] | None = None,
     depth: int = 0,
     position: bool = False,
@@ -76,12 +91,13 @@ def with_neighbors(
     ``_pos`` (0-based position in the series) and ``_n`` (series length).
 
     ``order`` must sort rows uniquely within a series and ``bucket`` must be a
-    non-decreasing function of ``order``.
+    non-decreasing function of ``order``.  Without a ``bucket``, ``df`` comes from
+    :func:`with_buckets`, and its buckets stay for later steps.
     """
     values = values or {}
     by = list(by)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    d = with_buckets(df, by, bucket)
+    d = df if bucket is None else with_buckets(df, by, bucket)
     for name, expr in values.items():
         d = d.withColumn(f"_v_{name}", expr)
     w = Window.partitionBy(*by, _BK).orderBy(*order_cols)
@@ -117,8 +133,8 @@ def with_neighbors(
             out = out.withColumn(f"{n}_lag{k}", expr)
     if position:
         out = out.withColumn("_pos", (F.col("_off") + F.col("_rn") - 1).cast("long")).withColumn("_n", F.col("_tot").cast("long"))
-    drop = [c for c in out.columns if c.startswith(("_ll_", "_fx_", "_v_")) or c in (_BK, "_rn", "_cnt", "_off", "_tot")]
-    return out.drop(*drop)
+    drop = [c for c in out.columns if c.startswith(("_ll_", "_fx_", "_v_")) or c in ("_rn", "_cnt", "_off", "_tot")]
+    return out.drop(*drop, *([] if bucket is None else [_BK]))
 
 
 def with_fills(
@@ -131,10 +147,13 @@ def with_fills(
     backward: bool = False,
 ) -> DataFrame:
     """For each value add ``{name}_prev`` (last non-null at or before the row) and/or
-    ``{name}_next`` (first non-null at or after the row) within the series."""
+    ``{name}_next`` (first non-null at or after the row) within the series.
+
+    ``bucket`` must not decrease along ``order`` and bound the rows that share a value of it,
+    as ``seq_bucket`` does: each value is a bucket, and no pass counts rows first."""
     by = list(by)
     order_cols = [F.col(c).asc_nulls_first() for c in order]
-    d = with_buckets(df, by, bucket)
+    d = df.withColumn(_BK, bucket)
     for name, expr in values.items():
         d = d.withColumn(f"_v_{name}", expr)
     w = Window.partitionBy(*by, _BK).orderBy(*order_cols)

@@ -19,11 +19,16 @@ from tideline.sources.tables import MEASURE_FIELDS, THRESHOLD_FIELDS, read_raw_r
 
 # ---------------------------------------------------------------- shared stages
 
+def typed(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row of ``root``, typed and repaired within its file, written once per run."""
+    ws = workspace(spark)
+    return ws.materialize(("typed", root), lambda: cleaning.clean_files(read_raw_readings(spark, root)), "typed_readings")
+
+
 def readings(spark: SparkSession, root: str) -> DataFrame:
     """Clean readings of ``root``, written once per run."""
     ws = workspace(spark)
-    return ws.materialize(("readings", root),
-                          lambda: cleaning.clean_readings(read_raw_readings(spark, root), stage=ws.stage), "readings")
+    return ws.materialize(("readings", root), lambda: cleaning.clean_stations(typed(spark, root)), "readings")
 
 
 def refined(spark: SparkSession, root: str) -> DataFrame:
@@ -53,9 +58,7 @@ def clean_readings(spark: SparkSession, root: str) -> DataFrame:
     """
     ws = workspace(spark)
     table = readings(spark, root)
-    raw = read_raw_readings(spark, root)
-    typed = cleaning.typed_readings(raw)
-    report = typed.agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("ts").isNull()).alias("dropped_null_ts"))
+    report = typed(spark, root).agg(F.count(F.lit(1)).alias("rows_in"), F.count_if(F.col("ts").isNull()).alias("dropped_null_ts"))
     report.write.json(ws.fresh("reports", "readings_dropped"))
     return table.select(*cleaning.READING_COLUMNS)
 
@@ -133,7 +136,7 @@ def flow_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def impute_rainfall_from_peers(spark: SparkSession, root: str) -> DataFrame:
     from tideline.operators import panel
-    d = cleaning.clean_readings(read_raw_readings(spark, root), fill_rain=False, stage=workspace(spark).stage)
+    d = cleaning.clean_stations(typed(spark, root), fill_rain=False)
     return panel.impute_rainfall_from_peers(d).select("seq", "rainfall", "imputed")
 
 
@@ -291,7 +294,7 @@ def hourly_panel(spark: SparkSession, root: str) -> DataFrame:
     """Complete hourly grid per station with interpolated gaps; written as a table."""
     from tideline.operators import panel
     ws = workspace(spark)
-    return ws.materialize(("hourly", root), lambda: panel.hourly_panel(refined(spark, root)), "hourly_panel")
+    return ws.materialize(("hourly", root), lambda: panel.hourly_panel(refined(spark, root), stage=workspace(spark).stage), "hourly_panel")
 
 
 def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
