@@ -34,33 +34,35 @@ def has_extension(col: str, extensions) -> F.Column:
 
 
 def _group_lines(words: DataFrame, tol: float, anchor_first: bool) -> DataFrame:
-    """Fold each page's words (in y, x order) into lines; see the two public wrappers."""
+    """Fold each page's words (in y, x order) into lines; see the two public wrappers.
+
+    A word either joins the line before it or starts one, so a line is a run of words and
+    the fold only notes where runs start: its cost grows with a page's words, not their square.
+    """
     page_words = words.groupBy("source", "page").agg(
         F.array_sort(F.collect_list(F.struct(F.col("y"), F.col("x"), F.coalesce(F.col("text"), F.lit("")).alias("text")))).alias("w"))
-    init = F.struct(F.lit(0).alias("line"), F.lit(0.0).alias("sum_y"), F.lit(0).alias("n"), F.lit(0.0).alias("first_y"),
-                    F.array().cast("array<struct<line:int,x:double,ord:int,text:string>>").alias("out"))
+    init = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("sum_y"), F.lit(0).alias("n"), F.lit(0.0).alias("first_y"),
+                    F.array().cast("array<int>").alias("starts"))
 
     def step(acc, w):
         mean_y = acc["sum_y"] / acc["n"]
         ref = acc["first_y"] if anchor_first else mean_y
         dist = F.abs(w["y"] - ref)
         joins = (acc["n"] > 0) & ((dist < F.lit(tol)) if anchor_first else (dist <= F.lit(tol)))
-        line = F.when(joins, acc["line"]).otherwise(acc["line"] + 1)
-        item = F.struct(line.alias("line"), w["x"].alias("x"), F.size(acc["out"]).alias("ord"), w["text"].alias("text"))
         return F.struct(
-            line.alias("line"),
+            (acc["at"] + 1).alias("at"),
             F.when(joins, acc["sum_y"] + w["y"]).otherwise(w["y"]).alias("sum_y"),
             F.when(joins, acc["n"] + 1).otherwise(F.lit(1)).alias("n"),
             F.when(joins, acc["first_y"]).otherwise(w["y"]).alias("first_y"),
-            F.concat(acc["out"], F.array(item)).alias("out"))
-
-    folded = page_words.select("source", "page", F.aggregate("w", init, step)["out"].alias("out"))
-    lines = folded.select("source", "page", F.transform(
-        F.array_distinct(F.transform("out", lambda o: o["line"])),
-        lambda ln: F.array_join(F.transform(
-            F.array_sort(F.filter("out", lambda o: (o["line"] == ln) & (o["text"] != ""))),
-            lambda o: o["text"]), " ")).alias("texts"))
-    kept = lines.select("source", "page", F.filter("texts", lambda t: t != "").alias("texts"))
+            F.when(joins, acc["starts"]).otherwise(F.concat(acc["starts"], F.array(acc["at"]))).alias("starts"))
+
+    def line_text(start, i):
+        run = F.slice("w", start + 1, F.coalesce(F.get("starts", i + 1), F.size("w")) - start)
+        across = F.array_sort(F.transform(run, lambda w, ord: F.struct(w["x"].alias("x"), ord.alias("ord"), w["text"].alias("text"))))
+        return F.array_join(F.transform(F.filter(across, lambda w: w["text"] != ""), lambda w: w["text"]), " ")
+
+    folded = page_words.select("source", "page", "w", F.aggregate("w", init, step)["starts"].alias("starts"))
+    kept = folded.select("source", "page", F.filter(F.transform("starts", line_text), lambda t: t != "").alias("texts"))
     return kept.select("source", "page", F.posexplode("texts").alias("pos", "text")).select(
         "source", "page", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
 

@@ -63,8 +63,8 @@ def training_rows(rows: DataFrame, target_bounds=PLAUSIBLE_LEVEL) -> DataFrame:
     return d
 
 
-#: Most training rows of a partition.
-PARTITION_ROWS = 1_000_000
+#: Training rows that are worth a partition of their own, and most of one.
+SMALL_PARTITION, PARTITION_ROWS = 20_000, 1_000_000
 
 
 def spread(df: DataFrame, fits: int = 1) -> DataFrame:
@@ -73,8 +73,8 @@ def spread(df: DataFrame, fits: int = 1) -> DataFrame:
     Each level of each tree is a job over all partitions, so more of them than cores only
     add waiting; large tables get as many as keep a partition's size in bounds.
     """
-    cores = math.ceil(df.sparkSession.sparkContext.defaultParallelism / fits)
-    return df.repartition(max(cores, math.ceil(df.count() / PARTITION_ROWS)))
+    rows, cores = df.count(), math.ceil(df.sparkSession.sparkContext.defaultParallelism / fits)
+    return df.repartition(max(1, min(cores, math.ceil(rows / SMALL_PARTITION)), math.ceil(rows / PARTITION_ROWS)))
 
 
 def train_gbt(rows: DataFrame, target_bounds=PLAUSIBLE_LEVEL, **params) -> PipelineModel:
