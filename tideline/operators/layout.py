@@ -56,13 +56,15 @@ def _group_lines(words: DataFrame, tol: float, anchor_first: bool) -> DataFrame:
             F.when(joins, acc["first_y"]).otherwise(w["y"]).alias("first_y"),
             F.when(joins, acc["starts"]).otherwise(F.concat(acc["starts"], F.array(acc["at"]))).alias("starts"))
 
-    def line_text(start, i):
-        run = F.slice("w", start + 1, F.coalesce(F.get("starts", i + 1), F.size("w")) - start)
+    def line_text(starts, start, i):
+        run = F.slice("w", start + 1, F.coalesce(F.get(starts, i + 1), F.size("w")) - start)
         across = F.array_sort(F.transform(run, lambda w, ord: F.struct(w["x"].alias("x"), ord.alias("ord"), w["text"].alias("text"))))
         return F.array_join(F.transform(F.filter(across, lambda w: w["text"] != ""), lambda w: w["text"]), " ")
 
-    folded = page_words.select("source", "page", "w", F.aggregate("w", init, step)["starts"].alias("starts"))
-    kept = folded.select("source", "page", F.filter(F.transform("starts", line_text), lambda t: t != "").alias("texts"))
+    # Bound as the one element of an array, the fold runs once a page and not once a line.
+    texts = F.transform(F.array(F.aggregate("w", init, step)["starts"]),
+                        lambda starts: F.transform(starts, lambda start, i: line_text(starts, start, i)))[0]
+    kept = page_words.select("source", "page", F.filter(texts, lambda t: t != "").alias("texts"))
     return kept.select("source", "page", F.posexplode("texts").alias("pos", "text")).select(
         "source", "page", (F.col("pos") + 1).cast("int").alias("line_no"), "text")
 
