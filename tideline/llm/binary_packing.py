@@ -8,8 +8,10 @@ side by side, so batches of equal length need no padding at all.
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,10 @@ from tideline.llm.rank_merge_counts import PRE_TOKEN, byte_symbols
 from tideline.llm.scratch import Scratch
 
 
+#: White-space characters in a row that the fast pattern engine is still sure to take.
+LONG_RUN = 100_000
+
+
 def binary_lengths(n: int, longest: int) -> list[int]:
     """Lengths of the pieces of n tokens: ``longest`` as often as it fits, then falling powers of two."""
     whole, rest = divmod(n, longest)
@@ -31,9 +37,11 @@ def binary_lengths(n: int, longest: int) -> list[int]:
 def encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     """Gives a text's token ids as little-endian bytes, as the vocabulary file's own library does.
 
-    The file's ranks run in tiktoken, which gives the same ids three times as fast.
+    The file's ranks run in tiktoken, which gives the same ids three times as fast. Its pattern
+    engine overflows on very long runs of white space; texts that may hold one go to the library itself.
     """
     import tiktoken
+    from tokenizers import Tokenizer
 
     with open(tokenizer_path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -42,7 +50,13 @@ def encoder(tokenizer_path: str) -> Callable[[str], bytes]:
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     encoding = tiktoken.Encoding("file", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens=special)
 
+    @cache
+    def library() -> Tokenizer:
+        return Tokenizer.from_file(tokenizer_path)
+
     def encode(text: str) -> bytes:
+        if len(text) > LONG_RUN and re.search(rf"\s{{{LONG_RUN}}}", text):
+            return np.array(library().encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         found = any(s in text for s in special)
         ids = encoding.encode(text, allowed_special="all") if found else encoding.encode_ordinary(text)
         return np.array(ids, "<u4").tobytes()
