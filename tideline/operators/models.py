@@ -214,6 +214,18 @@ def make_sequences(rows: DataFrame, size: int = 12, cols: Sequence[str] = tuple(
     return samples.select(by, "seq", "ts", "x", "y", F.when(train, "train").otherwise("test").alias("split"))
 
 
+def history_rows(rows: DataFrame, scaler: DataFrame, size: int = 12, cols: Sequence[str] = tuple(MODEL_FEATURES),
+                 by: str = "station_id") -> DataFrame:
+    """``rows`` with ``xv``, the scaled features of the ``size`` rows before each in its series,
+    oldest first, and their number ``n_past``; where there are fewer, zeros come first."""
+    scaled = apply_minmax(ft.time_index(rows, by), scaler, cols)
+    step = F.array(*[F.coalesce(F.col(f"{c}_scaled"), F.lit(0.0)) for c in cols])
+    past = with_history(scaled.select(*rows.columns, *[c for c in ("time_idx",) if c not in rows.columns], step.alias("_step")), size, F.col("_step"), "_past", by)
+    none = F.array_repeat(F.lit(0.0), (size - F.size("_past")) * len(cols))
+    return (past.withColumn("n_past", F.size("_past")).withColumn("xv", array_to_vector(F.concat(none, F.flatten("_past"))))
+            .drop("_step", "_past"))
+
+
 def sequence_regressor(max_iter: int = 30, max_depth: int = 5, seed: int = 42) -> GBTRegressor:
     """Boosted trees over the flattened history.  Trees split around sentinel inputs
     (a -9999 level in the history) instead of weighting them, as a linear model would."""

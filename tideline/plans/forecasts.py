@@ -62,6 +62,14 @@ def prediction_bands(spark: SparkSession, root: str) -> DataFrame:
     return ev.prediction_bands(_forecasts(spark, root))
 
 
+def diagnose_models(spark: SparkSession, root: str) -> DataFrame:
+    """Whole diagnostic run over all stored forecasts; writes the report and the test rows' bands."""
+    ws = workspace(spark)
+    forecasts = _forecasts(spark, root).unionByName(read_table(spark, root, "holdout_forecasts"))
+    bands = ws.stage(ev.prediction_bands(forecasts), "prediction_bands")
+    return ws.stage(ev.diagnose(forecasts, station_major_thresholds(spark, root), bands), "model_diagnosis")
+
+
 def write_metric_report(spark: SparkSession, root: str) -> DataFrame:
     """Write the metrics as nested JSON and read them back as rows."""
     target = workspace(spark).fresh("reports", "metric_report")

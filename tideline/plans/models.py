@@ -7,7 +7,7 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.operators import features as ft, forecasting as fc, models as md
+from tideline.operators import evaluation as ev, features as ft, forecasting as fc, models as md
 from tideline.plans import readings as rd
 from tideline.session import workspace
 from tideline.sources.tables import MODEL_FEATURES, TARGET
@@ -137,6 +137,36 @@ def score_sequences(spark: SparkSession, root: str) -> DataFrame:
     return out.select("seq", md.invert_minmax(F.col("prediction"), sc).alias("prediction"))
 
 
+def retrain_models(spark: SparkSession, root: str) -> DataFrame:
+    """Whole retraining run: a tree model on each row's own features and one on the twelve rows
+    before it, both scored on the same test rows and compared with repeating the last level.
+
+    Saves both models, the scaler and all test predictions.  The comparison, one row per model
+    by ascending MAE, covers test rows whose level and last level are plausible.
+    """
+    ws = workspace(spark)
+    path = ws.fresh("models", "retrained")
+    rows = model_rows(spark, root)
+    trees, _ = fitted_gbt(spark, root)
+    trees.write().save(path + "/trees")
+    md.fit_minmax(rows, MODEL_FEATURES).write.parquet(path + "/scaler")
+    past = ws.stage(md.history_rows(rows, spark.read.parquet(path + "/scaler")).withColumn("y", F.col(TARGET).cast("double")), "history_rows")
+    sequence = md.sequence_regressor().fit(md.spread(md.training_rows(past.filter("n_past = 12")).select("xv", "y")))
+    sequence.write().save(path + "/sequence")
+
+    def scored(model: str, df: DataFrame, prediction: str) -> DataFrame:
+        return df.select(F.lit(model).alias("model"), "seq", "station_id", F.col(TARGET).alias("actual"), F.col(prediction).alias("prediction"),
+                         F.col("water_level_lag1").alias("last_level"))
+
+    test = past.filter(F.col("split") == "test")
+    results = (scored("trees", trees.transform(test), "prediction").unionByName(scored("sequence", sequence.transform(test), "prediction"))
+               .unionByName(scored("persistence", test, "water_level_lag1")))
+    results.write.parquet(path + "/test_predictions")
+    compared = spark.read.parquet(path + "/test_predictions").filter(
+        F.col("actual").between(*md.PLAUSIBLE_LEVEL) & F.col("last_level").between(*md.PLAUSIBLE_LEVEL))
+    return ws.stage(ev.model_leaderboard(compared.withColumn("split", F.lit("test"))), "model_comparison")
+
+
 # ---------------------------------------------------------------- panel and multi-horizon forecasters
 
 def _panel_rows(spark: SparkSession, root: str) -> DataFrame:
