@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tideline.operators import evaluation as ev, models as md, panel
+from tideline.plans import readings as jobs
 
 BASE = dt.datetime(2024, 5, 1)
 
@@ -38,6 +39,23 @@ def test_upsert_keeps_latest_load_and_is_idempotent(spark):
         assert sorted((tuple(r) for r in table.select(*cols).collect()), key=repr) == want
 
 
+def test_merges_append_only_what_changed(spark, tmp_path):
+    _, df = readings(spark)
+    table = str(tmp_path / "merged")
+    rows = lambda: sorted((tuple(r) for r in jobs.current_readings(spark, table).select(*df.columns).collect()), key=repr)
+    written = lambda: spark.read.parquet(table).count()
+    jobs.merge_readings(spark, table, df.filter("seq >= 100"))
+    first = written()
+    jobs.merge_readings(spark, table, df.filter("seq >= 100"))
+    assert written() == first
+    # Older rows of known keys change nothing, those of new keys are added.
+    jobs.merge_readings(spark, table, df.filter("seq < 100"))
+    want = panel.upsert_readings(None, df)
+    assert rows() == sorted((tuple(r) for r in want.select(*df.columns).collect()), key=repr) and written() == want.count()
+    jobs.merge_readings(spark, table, df.limit(1).withColumn("seq", F.lit(10_000).cast("long")))
+    assert written() == want.count() + 1 and jobs.current_readings(spark, table).count() == want.count()
+
+
 def test_minmax_fits_on_training_rows_and_inverts(spark):
     df = spark.createDataFrame([(1, "train", 2.0), (2, "train", 6.0), (3, "test", 10.0), (4, "test", None),
                                 (5, "train", 4.0)], "seq long, split string, v double")

@@ -297,18 +297,37 @@ def hourly_panel(spark: SparkSession, root: str) -> DataFrame:
     return ws.materialize(("hourly", root), lambda: panel.hourly_panel(refined(spark, root), stage=workspace(spark).stage), "hourly_panel")
 
 
-def upsert_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the clean readings into the run's readings snapshot by (station, ts),
-    the highest ``seq`` winning, and write the new snapshot."""
+def upsert_readings(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the clean readings into a lasting readings table by (station, ts), the highest
+    ``seq`` winning, and return its current rows.
+
+    ``table`` is the table's folder, one of this run's own by default; a later session merges
+    into what it finds there.  A merge appends only rows that are new or newer, so loading a
+    bulletin again writes nothing, and a merge that is stopped can simply run again.
+    """
+    table = table or workspace(spark).path("tables", "readings_by_station_and_time")
+    merge_readings(spark, table, readings(spark, root).select("station", "ts", "seq", "water_level_now", "rainfall"))
+    return current_readings(spark, table)
+
+
+def merge_readings(spark: SparkSession, table: str, updates: DataFrame) -> None:
+    """Append to ``table`` what ``updates`` change, by month, so that a merge reads only their months."""
     from tideline.operators import panel
-    ws = workspace(spark)
-    updates = readings(spark, root).select("station", "ts", "seq", "water_level_now", "rainfall")
-    before = ws.latest.get(("readings_snapshot", root))
-    merged = panel.upsert_readings(spark.read.parquet(before) if before else None, updates)
-    target = ws.fresh("tables", "readings_snapshot")
-    merged.write.parquet(target)
-    ws.latest["readings_snapshot", root] = target
-    return spark.read.parquet(target)
+    month = F.coalesce(F.date_format("ts", "yyyy-MM"), F.lit("none"))
+    updates = updates.withColumn("month", month)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        stored = spark.read.schema(updates.schema).parquet(table).join(F.broadcast(updates.select("month").distinct()), "month", "left_semi")
+        updates = panel.changes(stored, updates)
+    else:
+        updates = panel.upsert_readings(None, updates)
+    updates.repartition("month", F.pmod(F.xxhash64("station"), F.lit(8))).write.mode("append").partitionBy("month").parquet(table)
+
+
+def current_readings(spark: SparkSession, table: str) -> DataFrame:
+    """The latest row of each station and time in a table written by :func:`merge_readings`."""
+    from tideline.operators import panel
+    return panel.upsert_readings(None, spark.read.parquet(table).drop("month"))
 
 
 def validate_readings(spark: SparkSession, root: str) -> DataFrame:

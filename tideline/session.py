@@ -62,8 +62,6 @@ class Workspace:
         self.root = f"{checkpoint_dir(spark)}/tideline-run-{uuid.uuid4().hex[:12]}"
         self._tables: dict[tuple, DataFrame] = {}
         self._values: dict[tuple, object] = {}
-        #: Folders of tables that a job keeps up to date, by name and input folder.
-        self.latest: dict[tuple[str, str], str] = {}
 
     def _state(self, key: tuple) -> tuple:
         """``key`` with the names, sizes and times of the files in each folder that it names,
