@@ -100,3 +100,12 @@ def test_gbt_beats_station_mean(spark, sf001):
     assert mae(pred) < mae(base)
     seq = models.train_sequence_forecast(spark, sf001)
     assert mae(seq) < mae(base)
+
+
+def test_sorted_export_files_follow_the_order(spark, sf0001):
+    export = readings.sort_readings(spark, sf0001)
+    rows = [r for file in sorted(export.inputFiles()) for r in spark.read.parquet(file).coalesce(1).collect()]
+    last = lambda v: (v is None, v or "")
+    assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1)) and len(rows) == readings.readings(spark, sf0001).count()
+    keys = [(last(r["river"]), last(r["station"]), r["ts"], r["seq"]) for r in rows]
+    assert keys == sorted(keys)

@@ -185,7 +185,8 @@ def sort_readings(spark: SparkSession, root: str) -> DataFrame:
 
     ``pos`` comes from a range-partitioned global sort plus per-partition offsets
     (:func:`tideline.operators.series.with_global_rank`), so no single task sorts
-    the whole table.
+    the whole table.  The numbered rows still lie in that order, one range a file, so
+    they are written as they are.
     """
     ws = workspace(spark)
     d = readings(spark, root).select("seq", "river", "station", "ts")
@@ -193,7 +194,7 @@ def sort_readings(spark: SparkSession, root: str) -> DataFrame:
             F.col("ts").asc_nulls_last(), F.col("seq").asc_nulls_last()]
     numbered = series.with_global_rank(d, keys, "pos").select("pos", "seq", "river", "station", "ts")
     target = ws.fresh("exports", "sorted_readings")
-    numbered.orderBy("pos").write.parquet(target)
+    numbered.write.parquet(target)
     return spark.read.parquet(target)
 
 
