@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.operators import series
+from tideline.operators import cleaning, series
 
 
 @pytest.fixture
@@ -33,3 +33,9 @@ def test_lags_move_rows_once(rows):
 
 def test_fills_move_rows_once(rows):
     assert moves(series.with_fills(rows, ["source"], ["seq"], series.seq_bucket("seq"), {"v": F.col("minor_flood")}, backward=True)) == 1
+
+
+def test_threshold_modes_leave_rows_in_place(rows):
+    filled = cleaning.impute_thresholds_mode(rows, ["minor_flood"])
+    assert moves(filled) == 0
+    assert filled.filter("minor_flood IS NULL").count() == 0
