@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.operators import cleaning, series
+from tideline.operators import cleaning, features as ft, series
 
 
 @pytest.fixture
@@ -39,3 +39,7 @@ def test_threshold_modes_leave_rows_in_place(rows):
     filled = cleaning.impute_thresholds_mode(rows, ["minor_flood"])
     assert moves(filled) == 0
     assert filled.filter("minor_flood IS NULL").count() == 0
+
+
+def test_features_move_rows_once(rows):
+    assert moves(ft.build_features(rows)[0]) == 1
