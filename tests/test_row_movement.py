@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators import cleaning, features as ft, series
+from tideline.sources.commits import CommittedTable
 
 
 @pytest.fixture
@@ -43,3 +44,14 @@ def test_threshold_modes_leave_rows_in_place(rows):
 
 def test_features_move_rows_once(rows):
     assert moves(ft.build_features(rows)[0]) == 1
+
+
+def test_commit_entries_are_read_once(spark, tmp_path, monkeypatch):
+    from tideline.sources import commits
+    reads, read = [], commits.read_text
+    monkeypatch.setattr(commits, "read_text", lambda spark, path: reads.append(path) or read(spark, path))
+    table = CommittedTable(spark, str(tmp_path / "table"))
+    for i in range(4):
+        table.commit(f"batch-{i}", None)
+        assert len(table.entries()) == i + 1
+    assert len(reads) == 4
