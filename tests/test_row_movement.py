@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.operators import cleaning, features as ft, series
+from tideline.operators import cleaning, features as ft, models as md, series
 from tideline.sources.commits import CommittedTable
 
 
@@ -55,3 +55,10 @@ def test_commit_entries_are_read_once(spark, tmp_path, monkeypatch):
         table.commit(f"batch-{i}", None)
         assert len(table.entries()) == i + 1
     assert len(reads) == 4
+
+
+def test_large_training_sets_stay_in_place(rows, monkeypatch):
+    monkeypatch.setattr(md, "PARTITION_ROWS", 10)
+    large = md.spread(rows)
+    assert "Exchange" not in large._jdf.queryExecution().executedPlan().toString()
+    assert large.count() == rows.count()
