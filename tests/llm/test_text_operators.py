@@ -104,6 +104,16 @@ def test_similar_lines_meet_in_one_band_of_all_lines(spark, monkeypatch, crowd):
     assert got == {i: int(i >= 12) for i in range(24)}
 
 
+def test_a_crowded_band_loses_no_pair(spark, monkeypatch):
+    # All lines are in one band and have no other, so each pair must be found among the whole crowd.
+    signatures = fuzzy_lines._signatures
+    monkeypatch.setattr(fuzzy_lines, "_signatures", lambda lines: signatures(lines).withColumn("bands", F.array(F.lit(1).cast("long"))))
+    rng = random.Random(9)
+    lines = [prose(rng, 30) for _ in range(60)]
+    got = {r["doc_id"]: r["n_dropped_lines"] for r in drop_repeated_lines(table(spark, lines + [x + " end" for x in lines])).collect()}
+    assert got == {i: int(i >= 60) for i in range(120)}
+
+
 def test_similar_lines_are_those_that_all_pairs_find(spark):
     """Templates with changed words, so that many pairs lie near the threshold: at most one removal in 20 is missed, none is added."""
     rng = random.Random(12)
