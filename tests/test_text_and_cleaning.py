@@ -22,6 +22,12 @@ def test_parse_measure(spark):
     assert got == [2.5, None, None, None, 1204.0, None, -9999.0, None, None, None, None, 3.0]
 
 
+def test_texts_are_cleaned_once(spark):
+    """Repeated in every place that looks at them, they make code that is too long to compile."""
+    assert str(tx.parse_measure("level")).count("regexp_replace") == 1
+    assert str(tx.time_of_day_seconds("time")).count("regexp_replace") == 4
+
+
 def test_build_timestamp_formats(spark):
     cases = [("3-Jun-2024", "9.30 A.M.", dt.datetime(2024, 6, 3, 9, 30)),
              ("2024-06-03", "13:05", dt.datetime(2024, 6, 3, 13, 5)),
