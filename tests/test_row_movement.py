@@ -36,6 +36,26 @@ def test_fills_move_rows_once(rows):
     assert moves(series.with_fills(rows, ["source"], ["seq"], series.seq_bucket("seq"), {"v": F.col("minor_flood")}, backward=True)) == 1
 
 
+def test_large_tables_are_dealt_to_more_tasks(rows, monkeypatch):
+    """Sorts stay as small as they are for small tables, and rows still move once."""
+    few = [series.with_neighbors(rows, ["station"], ["ts", "seq"], series.time_bucket("ts"), {"lv": F.col("water_level_now")}, depth=2),
+           series.with_fills(rows, ["source"], ["seq"], series.seq_bucket("seq"), {"v": F.col("minor_flood")})]
+    monkeypatch.setattr(series, "TASK_ROWS", 3)
+    many = [series.with_neighbors(rows, ["station"], ["ts", "seq"], series.time_bucket("ts"), {"lv": F.col("water_level_now")}, depth=2),
+            series.with_fills(rows, ["source"], ["seq"], series.seq_bucket("seq"), {"v": F.col("minor_flood")})]
+    for small, large in zip(few, many):
+        assert moves(large) == 1
+        assert large.rdd.getNumPartitions() == 20
+        assert sorted(large.collect()) == sorted(small.collect())
+
+
+def test_small_side_tables_need_no_python_tasks(rows):
+    side = series.sent(rows.groupBy("station").agg(F.max("ts").alias("last")))
+    plan = side._jdf.queryExecution().executedPlan().toString()
+    assert "LocalTableScan" in plan
+    assert side.count() == 3
+
+
 def test_threshold_modes_leave_rows_in_place(rows):
     filled = cleaning.impute_thresholds_mode(rows, ["minor_flood"])
     assert moves(filled) == 0
