@@ -82,3 +82,25 @@ def test_large_training_sets_stay_in_place(rows, monkeypatch):
     large = md.spread(rows)
     assert "Exchange" not in large._jdf.queryExecution().executedPlan().toString()
     assert large.count() == rows.count()
+
+
+def test_splits_of_written_features_leave_rows_in_place(rows, tmp_path):
+    """Features know their rows' positions, so no split has to move and sort them again."""
+    ft.build_features(rows)[0].write.parquet(str(tmp_path / "features"))
+    features = rows.sparkSession.read.parquet(str(tmp_path / "features"))
+    assert features.count() == 54
+    for split in (ft.time_index, ft.chrono_split, ft.index_cutoff_split, ft.stride_sample, ft.pad_short_series, ft.latest_window):
+        kept = split(features, indexed=True)
+        assert moves(kept) == 0
+        columns = sorted(kept.columns)
+        assert sorted(kept.select(columns).collect(), key=repr) == sorted(split(features).select(columns).collect(), key=repr)
+
+
+def test_positions_of_long_series_count_the_rows_that_stay(rows, monkeypatch):
+    """Series in several buckets, and rows without a level among them."""
+    monkeypatch.setattr(series, "BUCKET_ROWS", 4)
+    gaps = rows.withColumn("water_level_now", F.when(F.col("seq") % 7 != 0, F.col("water_level_now")))
+    features = ft.build_features(gaps)[0]
+    stored = features.select("seq", "time_idx", "series_len").collect()
+    assert sorted(stored) == sorted(ft.time_index(features).select("seq", "time_idx", "series_len").collect())
+    assert len(stored) < 54
