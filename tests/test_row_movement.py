@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tideline.operators import cleaning, features as ft, models as md, series
 from tideline.sources.commits import CommittedTable
+from tideline.streaming.windows import running_max_before
 
 
 @pytest.fixture
@@ -104,3 +105,12 @@ def test_positions_of_long_series_count_the_rows_that_stay(rows, monkeypatch):
     stored = features.select("seq", "time_idx", "series_len").collect()
     assert sorted(stored) == sorted(ft.time_index(features).select("seq", "time_idx", "series_len").collect())
     assert len(stored) < 54
+
+
+def test_late_rows_are_found_in_small_tasks(rows, monkeypatch):
+    """The running maximum of many rows is sorted in as many tasks as it needs."""
+    few = running_max_before(rows, block=4)
+    monkeypatch.setattr(series, "TASK_ROWS", 3)
+    many = running_max_before(rows, block=4)
+    assert many.rdd.getNumPartitions() == 20
+    assert sorted(many.select("seq", "_max_before").collect(), key=lambda r: r.seq) == sorted(few.select("seq", "_max_before").collect(), key=lambda r: r.seq)
