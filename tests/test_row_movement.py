@@ -114,3 +114,11 @@ def test_late_rows_are_found_in_small_tasks(rows, monkeypatch):
     many = running_max_before(rows, block=4)
     assert many.rdd.getNumPartitions() == 20
     assert sorted(many.select("seq", "_max_before").collect(), key=lambda r: r.seq) == sorted(few.select("seq", "_max_before").collect(), key=lambda r: r.seq)
+
+
+def test_tree_training_moves_only_its_inputs(rows, monkeypatch):
+    dealt, spread = [], md.spread
+    monkeypatch.setattr(md, "spread", lambda df, *fits: dealt.append(df.columns) or spread(df, *fits))
+    wide = rows.select("*", F.lit("train").alias("split"), *[(F.col("seq") % 5).alias(c) for c in md.MODEL_FEATURES if c not in rows.columns])
+    md.train_gbt(wide, max_iter=1, max_depth=1)
+    assert dealt == [[*md.MODEL_FEATURES, md.TARGET]]
